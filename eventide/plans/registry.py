@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventide.plans import actions
+from eventide.plans import actions, lines, sensors
 
 JOBS = {
     "hot_category_top10": actions.hot_category_top10,
@@ -10,4 +10,31 @@ JOBS = {
     "category_action_counts": actions.category_action_counts_job,
     "click_action_lines": actions.click_action_lines,
     "parse_action_lines": actions.parse_action_lines,
+    "parse_measure_lines": sensors.parse_measure_lines,
+    "compare_previous": sensors.compare_previous,
+    "emit_on_rise": sensors.emit_on_rise,
+    "first_per_key": sensors.first_per_key,
+    "count_window_tumbling": sensors.count_window_tumbling,
+    "count_window_sliding": sensors.count_window_sliding,
+    "range_classify": sensors.range_classify,
+    "range_counters": sensors.range_counters,
+    "tumbling_max_by": sensors.tumbling_max_by,
+    "sliding_max_by": sensors.sliding_max_by,
+    "tumbling_reduce_max": sensors.tumbling_reduce_max,
+    "tumbling_count": sensors.tumbling_count,
+    "tumbling_agg_bounds": sensors.tumbling_agg_bounds,
+    "tumbling_process": sensors.tumbling_process,
+    "tumbling_early_fire": sensors.tumbling_early_fire,
+    "interval_value_count": sensors.interval_value_count,
+    "abnormal_readings_per_window": sensors.abnormal_readings_per_window,
+    "nonempty_lines": lines.nonempty_lines,
+    "word_count_sorted": lines.word_count_sorted,
+    "interval_word_count": lines.interval_word_count,
+    "running_char_count": lines.running_char_count,
+    "running_sum_per_line": lines.running_sum_per_line,
+    "sliding_line_count": lines.sliding_line_count,
+    "interval_line_self_join": lines.interval_line_self_join,
+    "hash_upsert_distinct_lines": lines.hash_upsert_distinct_lines,
+    "index_documents": lines.index_documents,
+    "fan_in_union": lines.fan_in_union,
 }

@@ -92,3 +92,32 @@ def cut_lineage(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/lineage")
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Jobs that run pandas functions on executors call this once per session.
+    Clusters usually pass the package with ``--py-files``; when the workers
+    cannot import it yet, the package is zipped into the shared folder and
+    added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_eventide_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = f"{run_folder(spark, 'package')}/eventide.zip"
+    if archive.startswith("file:"):
+        archive = archive[len("file:"):]
+    os.makedirs(os.path.dirname(archive), exist_ok=True)
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    sc._eventide_shipped = True
