@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventide.plans import actions, lines, sensors
+from eventide.plans import actions, events, lines, sensors
 
 JOBS = {
     "hot_category_top10": actions.hot_category_top10,
@@ -37,4 +37,16 @@ JOBS = {
     "hash_upsert_distinct_lines": lines.hash_upsert_distinct_lines,
     "index_documents": lines.index_documents,
     "fan_in_union": lines.fan_in_union,
+    "tag_by_content": events.tag_by_content,
+    "route_by_type": events.route_by_type,
+    "regex_filter_events": events.regex_filter_events,
+    "replicate_fan_out": events.replicate_fan_out,
+    "load_balanced_split": events.load_balanced_split,
+    "time_bucket_sink": events.time_bucket_sink,
+    "header_path_sink": events.header_path_sink,
+    "rolling_file_sink": events.rolling_file_sink,
+    "decorated_text_sink": events.decorated_text_sink,
+    "events_to_catalog_table": events.events_to_catalog_table,
+    "failover_delivery": events.failover_delivery,
+    "events_to_topic": events.events_to_topic,
 }

@@ -12,9 +12,32 @@ from decimal import Decimal
 import duckdb
 
 
+JAVA_LINE_BREAKS = ("\n", "\r", "\u0085", "\u2028", "\u2029")
+
+
+def _utf8_repair(b):
+    return None if b is None else bytes(b).decode("utf-8", "replace")
+
+
+def _java_digit_line(s):
+    """``^[0-9].*$`` as Java matches it: a leading ASCII digit, then no line
+    break except one final break (CR LF counting as one)."""
+    if not s or not ("0" <= s[0] <= "9"):
+        return False
+    for end in ("\r\n",) + JAVA_LINE_BREAKS:
+        if s.endswith(end):
+            s = s[: -len(end)]
+            break
+    return not any(b in s for b in JAVA_LINE_BREAKS)
+
+
 def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    # Python helpers for checks that plain SQL cannot state: UTF-8 decoding
+    # with replacement, and Java's reading of a line-anchored pattern.
+    con.create_function("utf8_repair", _utf8_repair, ["BLOB"], "VARCHAR")
+    con.create_function("utf8_java_digit_line", _java_digit_line, ["VARCHAR"], "BOOLEAN")
     for path in sorted(glob.glob(os.path.join(data_dir, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
