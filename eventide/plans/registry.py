@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventide.plans import actions, events, lines, sensors
+from eventide.plans import actions, events, lines, profiles, sensors
 
 JOBS = {
     "hot_category_top10": actions.hot_category_top10,
@@ -49,4 +49,11 @@ JOBS = {
     "events_to_catalog_table": events.events_to_catalog_table,
     "failover_delivery": events.failover_delivery,
     "events_to_topic": events.events_to_topic,
+    "load_code_labels": profiles.load_code_labels,
+    "profile_label_join": profiles.profile_label_join,
+    "profile_label_lookup_strict": profiles.profile_label_lookup_strict,
+    "profile_label_first_char": profiles.profile_label_first_char,
+    "latest_label_asof": profiles.latest_label_asof,
+    "window_join_profiles_updates": profiles.window_join_profiles_updates,
+    "upsert_profiles_table": profiles.upsert_profiles_table,
 }
