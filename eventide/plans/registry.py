@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventide.plans import actions, events, lines, profiles, sensors
+from eventide.plans import actions, events, lines, profiles, sensors, topics
 
 JOBS = {
     "hot_category_top10": actions.hot_category_top10,
@@ -56,4 +56,13 @@ JOBS = {
     "latest_label_asof": profiles.latest_label_asof,
     "window_join_profiles_updates": profiles.window_join_profiles_updates,
     "upsert_profiles_table": profiles.upsert_profiles_table,
+    "consume_topics": topics.consume_topics,
+    "topic_relay": topics.topic_relay,
+    "stamp_values": topics.stamp_values,
+    "interceptor_chain_produce": topics.interceptor_chain_produce,
+    "delivery_counts": topics.delivery_counts,
+    "offset_audit": topics.offset_audit,
+    "constant_partition_produce": topics.constant_partition_produce,
+    "publish_measures_keyed": topics.publish_measures_keyed,
+    "sensor_topic_window_counts": topics.sensor_topic_window_counts,
 }
