@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventide.plans import actions, events, lines, profiles, sensors, topics
+from eventide.plans import actions, collectors, events, lines, profiles, sensors, topics, users
 
 JOBS = {
     "hot_category_top10": actions.hot_category_top10,
@@ -65,4 +65,14 @@ JOBS = {
     "constant_partition_produce": topics.constant_partition_produce,
     "publish_measures_keyed": topics.publish_measures_keyed,
     "sensor_topic_window_counts": topics.sensor_topic_window_counts,
+    "syslog_ingest": collectors.syslog_ingest,
+    "syslog_severity_counts": collectors.syslog_severity_counts,
+    "syslog_enrich_headers": collectors.syslog_enrich_headers,
+    "ingest_envelopes": collectors.ingest_envelopes,
+    "envelope_state_routing": collectors.envelope_state_routing,
+    "load_user_json": users.load_user_json,
+    "user_sql_age_plus_one": users.user_sql_age_plus_one,
+    "user_average_age": users.user_average_age,
+    "average_age_by_username": users.average_age_by_username,
+    "user_name_prefix": users.user_name_prefix,
 }
