@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from eventide.plans import actions, collectors, events, lines, profiles, sensors, topics, users
+from eventide.plans import (actions, collectors, events, lines, profiles, sensors, streams,
+                            topics, users)
 
 JOBS = {
     "hot_category_top10": actions.hot_category_top10,
@@ -75,4 +76,10 @@ JOBS = {
     "user_average_age": users.user_average_age,
     "average_age_by_username": users.average_age_by_username,
     "user_name_prefix": users.user_name_prefix,
+    "cumulative_word_count": streams.cumulative_word_count,
+    "streaming_category_counts": streams.streaming_category_counts,
+    "spool_dir_ingest": streams.spool_dir_ingest,
+    "per_batch_line_archive": streams.per_batch_line_archive,
+    "tail_resume_lines": streams.tail_resume_lines,
+    "file_group_ingest": streams.file_group_ingest,
 }
