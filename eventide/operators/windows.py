@@ -17,21 +17,25 @@ def _seconds(duration: str) -> int:
     return int(n) * scale[unit]
 
 
-def with_window(df: DataFrame, ts: str, size: str, slide: str | None = None,
-                ends_on_slide: bool = False) -> DataFrame:
-    """Add ``window_start``/``window_end`` (one row per window a row falls in).
+def window_column(ts: str, size: str, slide: str | None = None,
+                  ends_on_slide: bool = False) -> Column:
+    """The ``window`` struct of ``ts``.
 
     With ``ends_on_slide`` window ends, rather than starts, fall on multiples
     of the slide, as in a "last ``size``, every ``slide``" report.
     """
     if slide is None:
-        w = F.window(ts, size)
-    else:
-        start = "0 seconds"
-        if ends_on_slide:
-            start = f"{(-_seconds(size)) % _seconds(slide)} seconds"
-        w = F.window(ts, size, slide, start)
-    return (df.withColumn("_w", w)
+        return F.window(ts, size)
+    start = "0 seconds"
+    if ends_on_slide:
+        start = f"{(-_seconds(size)) % _seconds(slide)} seconds"
+    return F.window(ts, size, slide, start)
+
+
+def with_window(df: DataFrame, ts: str, size: str, slide: str | None = None,
+                ends_on_slide: bool = False) -> DataFrame:
+    """Add ``window_start``/``window_end`` (one row per window a row falls in)."""
+    return (df.withColumn("_w", window_column(ts, size, slide, ends_on_slide))
             .withColumn("window_start", F.col("_w.start"))
             .withColumn("window_end", F.col("_w.end")).drop("_w"))
 
@@ -49,14 +53,20 @@ def best_row(cols: list[str], value: str, seq: str, last_wins: bool = False) ->
 def window_max_by(df: DataFrame, key: str, ts: str, value: str, seq: str, carry: list[str],
                   size: str, slide: str | None = None, last_wins: bool = False) -> DataFrame:
     """Per key and window, the whole row with the largest value."""
-    return (with_window(df, ts, size, slide)
-            .groupBy(key, "window_start", "window_end")
+    return (df.groupBy(key, window_column(ts, size, slide).alias("_w"))
             .agg(best_row(carry, value, seq, last_wins).alias("_best"))
-            .select(key, "window_start", "window_end", "_best.*"))
+            .select(key, F.col("_w.start").alias("window_start"),
+                    F.col("_w.end").alias("window_end"), "_best.*"))
 
 
 def window_agg(df: DataFrame, keys: list[str], ts: str, size: str, *aggs: Column,
                slide: str | None = None, ends_on_slide: bool = False) -> DataFrame:
-    """Pre-aggregate per keys and window, then attach the window bounds."""
-    return (with_window(df, ts, size, slide, ends_on_slide)
-            .groupBy("window_start", "window_end", *keys).agg(*aggs))
+    """Pre-aggregate per keys and window, then attach the window bounds.
+
+    Grouping on the window struct itself lets a streaming query tie the
+    window to the watermark on ``ts`` and emit it when it closes.
+    """
+    grouped = df.groupBy(window_column(ts, size, slide, ends_on_slide).alias("_w"), *keys).agg(*aggs)
+    return grouped.select(F.col("_w.start").alias("window_start"),
+                          F.col("_w.end").alias("window_end"), *[c for c in grouped.columns
+                                                                 if c != "_w"])
