@@ -70,3 +70,37 @@ def window_agg(df: DataFrame, keys: list[str], ts: str, size: str, *aggs: Column
     return grouped.select(F.col("_w.start").alias("window_start"),
                           F.col("_w.end").alias("window_end"), *[c for c in grouped.columns
                                                                  if c != "_w"])
+
+
+def process_groups(df: DataFrame, keys: list[str], order: list[str], fn, schema: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Call ``fn`` (pandas in, pandas out) once per group of rows equal in ``keys``.
+
+    Rows are hash-partitioned by ``keys`` and sorted within partitions, then
+    streamed through ``mapInPandas``: each Arrow batch is cut at key changes,
+    and a group running past the end of a batch is carried into the next one.
+    One group is held in memory at a time, and many groups share one Python
+    call, so small groups cost little.
+    """
+    import pandas as pd
+
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    ordered = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+
+    def run(batches):
+        pending = None
+        for batch in batches:
+            if pending is not None:
+                batch = pd.concat([pending, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            ids = batch[keys].ne(batch[keys].shift()).any(axis=1).cumsum()
+            last = ids.iloc[-1]
+            done, pending = batch[ids != last], batch[ids == last]
+            for _, group in done.groupby(ids[ids != last], sort=False):
+                yield fn(group.reset_index(drop=True))
+        if pending is not None and not pending.empty:
+            yield fn(pending.reset_index(drop=True))
+
+    return ordered.mapInPandas(run, schema)

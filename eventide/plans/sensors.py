@@ -139,8 +139,8 @@ def tumbling_agg_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_summary(rows: pd.DataFrame) -> pd.DataFrame:
-    """Default per-window function: count, extremes and median of one window's readings."""
-    rows = rows.sort_values("seq")
+    """Default per-window function: count, extremes and median of one window's readings
+    (rows arrive in ``seq`` order)."""
     return pd.DataFrame({
         "key": [rows["key"].iloc[0]],
         "window_start": [rows["window_start"].iloc[0]],
@@ -168,8 +168,8 @@ def tumbling_process(spark: SparkSession, data_dir: str, fn=window_summary,
     """
     ship_package(spark)
     m = windows.with_window(valid_measures(spark, data_dir), "event_ts", "3 seconds")
-    return (m.select("key", "window_start", "window_end", "seq", "value", "payload")
-            .groupBy("key", "window_start", "window_end").applyInPandas(fn, schema))
+    rows = m.select("key", "window_start", "window_end", "seq", "value", "payload")
+    return windows.process_groups(rows, ["key", "window_start", "window_end"], ["seq"], fn, schema)
 
 
 def tumbling_early_fire(spark: SparkSession, data_dir: str) -> DataFrame:
