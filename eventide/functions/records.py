@@ -94,8 +94,8 @@ def parse_measure(df: DataFrame, value: str = "value") -> DataFrame:
     """
     f = F.split(col_of(value), ",", -1)
     reading = F.get(f, 1)
-    number = F.when(reading.rlike(SIGNED_DIGITS), reading.try_cast("bigint"))
     short = F.size(f) < 3
+    number = F.when(~short & reading.rlike(SIGNED_DIGITS), reading.try_cast("bigint"))
     reason = F.when(short, F.lit("short")).when(number.isNull(), F.lit("bad_value"))
     return df.select(
         "*",
