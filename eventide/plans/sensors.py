@@ -20,6 +20,7 @@ from eventide.sources.tables import read_table
 
 READING = ["seq", "event_ts", "arrived_at", "key", "value", "payload"]
 BEST = ["seq", "value", "payload"]
+WINDOWED = ["key", "event_ts", "value", "payload"]
 
 
 def typed_measures(lines: DataFrame) -> DataFrame:
@@ -29,10 +30,15 @@ def typed_measures(lines: DataFrame) -> DataFrame:
                          "key", F.col("reading").alias("value"), "payload", "valid", "reason")
 
 
-def valid_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid readings, one row per ``seq``: seq, event_ts, arrived_at, key, value, payload."""
+def valid_measures(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Valid readings, one row per ``seq``, with ``seq`` and ``cols`` (default: all).
+
+    ``seq`` identifies a reading, so removing copies needs only the columns
+    the job uses: the de-duplicating shuffle carries nothing else.
+    """
     typed = typed_measures(read_table(spark, data_dir, "measure_lines"))
-    return typed.where("valid").select(*READING).distinct()
+    keep = ["seq"] + [c for c in (cols or READING) if c != "seq"]
+    return typed.where("valid").select(*keep).distinct()
 
 
 def parse_measure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,34 +61,34 @@ def measure_rejects(spark: SparkSession, path: str) -> DataFrame:
 
 def compare_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its sensor's previous reading and whether it rose."""
-    m = valid_measures(spark, data_dir).select("key", "seq", "value")
+    m = valid_measures(spark, data_dir, "key", "value")
     return ordered.compare_previous(m, ["key"], "seq", "value") \
         .select("key", "seq", "value", "previous", "rose")
 
 
 def emit_on_rise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only readings strictly higher than the sensor's previous reading."""
-    m = valid_measures(spark, data_dir).select("key", "seq", "value", "payload")
+    m = valid_measures(spark, data_dir, "key", "value", "payload")
     return (ordered.compare_previous(m, ["key"], "seq", "value").where("rose")
             .select("key", "seq", "value", "payload", "previous"))
 
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's first reading by seq."""
-    m = valid_measures(spark, data_dir)
+    m = valid_measures(spark, data_dir, "key", "value", "payload", "event_ts")
     return ordered.first_per_key(m, ["key"], "seq", ["seq", "value", "payload", "event_ts"])
 
 
 def count_window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest reading of each full group of 3 consecutive readings per sensor."""
-    m = valid_measures(spark, data_dir)
+    m = valid_measures(spark, data_dir, "key", "value", "payload")
     return ordered.count_window_tumbling(m, ["key"], "seq", "value", BEST, size=3) \
         .select("key", "grp", "seq", "value", "payload")
 
 
 def count_window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """On every 2nd reading per sensor, the largest of the last 3."""
-    m = valid_measures(spark, data_dir)
+    m = valid_measures(spark, data_dir, "key", "value", "payload")
     return ordered.count_window_sliding(m, ["key"], "seq", "value", BEST, size=3, slide=2) \
         .select("key", "rn", "seq", "value", "payload")
 
@@ -94,7 +100,7 @@ def range_classify(spark: SparkSession, data_dir: str,
     The counters land in ``observation`` (a :class:`pyspark.sql.Observation`)
     when the returned DataFrame is first evaluated.
     """
-    m = valid_measures(spark, data_dir)
+    m = valid_measures(spark, data_dir, "key", "value")
     labelled = m.select("seq", "key", "value", range_label(F.col("value")).alias("label"))
     obs = observation or Observation("range_counters")
     return labelled.observe(obs, F.count_if(F.col("label") == "normal").alias("normal"),
@@ -103,38 +109,39 @@ def range_classify(spark: SparkSession, data_dir: str,
 
 def range_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job-wide numbers of normal and abnormal readings."""
-    return range_counts(valid_measures(spark, data_dir), "value")
+    return range_counts(valid_measures(spark, data_dir, "value"), "value")
 
 
 def tumbling_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and 3 s event-time window, the reading with the largest value (first wins ties)."""
-    return windows.window_max_by(valid_measures(spark, data_dir), "key", "event_ts", "value",
+    return windows.window_max_by(valid_measures(spark, data_dir, *WINDOWED), "key", "event_ts", "value",
                                  "seq", BEST, "3 seconds")
 
 
 def sliding_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the largest reading in 4 s windows sliding every 2 s."""
-    return windows.window_max_by(valid_measures(spark, data_dir), "key", "event_ts", "value",
+    return windows.window_max_by(valid_measures(spark, data_dir, *WINDOWED), "key", "event_ts", "value",
                                  "seq", BEST, "4 seconds", "2 seconds")
 
 
 def tumbling_reduce_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """As a pairwise max reduce per sensor and 3 s window: the later row wins ties."""
-    return windows.window_max_by(valid_measures(spark, data_dir), "key", "event_ts", "value",
+    return windows.window_max_by(valid_measures(spark, data_dir, *WINDOWED), "key", "event_ts", "value",
                                  "seq", BEST, "3 seconds", last_wins=True)
 
 
 def tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor and 3 s event-time window."""
-    return windows.window_agg(valid_measures(spark, data_dir), ["key"], "event_ts", "3 seconds",
-                              F.count(F.lit(1)).alias("n")) \
+    return windows.window_agg(valid_measures(spark, data_dir, "key", "event_ts"), ["key"], "event_ts",
+                              "3 seconds", F.count(F.lit(1)).alias("n")) \
         .select("key", "window_start", "window_end", "n")
 
 
 def tumbling_agg_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and total per sensor and 3 s window, with the window's bounds."""
-    return windows.window_agg(valid_measures(spark, data_dir), ["key"], "event_ts", "3 seconds",
-                              F.count(F.lit(1)).alias("n"), F.sum("value").alias("total")) \
+    return windows.window_agg(valid_measures(spark, data_dir, "key", "event_ts", "value"), ["key"],
+                              "event_ts", "3 seconds", F.count(F.lit(1)).alias("n"),
+                              F.sum("value").alias("total")) \
         .select("key", "window_start", "window_end", "n", "total")
 
 
@@ -167,14 +174,15 @@ def tumbling_process(spark: SparkSession, data_dir: str, fn=window_summary,
     holistic statistics (such as the median) that need every row.
     """
     ship_package(spark)
-    m = windows.with_window(valid_measures(spark, data_dir), "event_ts", "3 seconds")
+    m = windows.with_window(valid_measures(spark, data_dir, *WINDOWED), "event_ts", "3 seconds")
     rows = m.select("key", "window_start", "window_end", "seq", "value", "payload")
     return windows.process_groups(rows, ["key", "window_start", "window_end"], ["seq"], fn, schema)
 
 
 def tumbling_early_fire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panes of 3 readings per sensor window, the short remainder flagged as fired at close."""
-    m = windows.with_window(valid_measures(spark, data_dir), "event_ts", "3 seconds")
+    m = windows.with_window(valid_measures(spark, data_dir, "key", "event_ts"), "event_ts",
+                            "3 seconds")
     return ordered.panes(m, ["key", "window_start", "window_end"], "seq", every=3) \
         .select("key", "window_start", "window_end", "pane", "n", "first_seq", "last_seq",
                 "at_close")
@@ -182,7 +190,8 @@ def tumbling_early_fire(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_value_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each reading value per 3 s arrival interval, across sensors."""
-    return windows.window_agg(valid_measures(spark, data_dir), ["value"], "arrived_at",
+    return windows.window_agg(valid_measures(spark, data_dir, "arrived_at", "value"), ["value"],
+                              "arrived_at",
                               "3 seconds", F.count(F.lit(1)).alias("n")) \
         .select("window_start", "window_end", "value", "n")
 
@@ -190,7 +199,8 @@ def interval_value_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def abnormal_readings_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and minute: valid readings and abnormal ones, for windows with any abnormal."""
     label = range_label(F.col("value"))
-    return (windows.window_agg(valid_measures(spark, data_dir), ["key"], "event_ts", "60 seconds",
+    return (windows.window_agg(valid_measures(spark, data_dir, "key", "event_ts", "value"), ["key"],
+                               "event_ts", "60 seconds",
                                F.count(F.lit(1)).alias("n"),
                                F.count_if(label == "abnormal").alias("abnormal"))
             .where(F.col("abnormal") > 0)

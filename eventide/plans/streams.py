@@ -30,6 +30,20 @@ def keyed_store_writer(path: str):
     return write
 
 
+def word_totals(lines: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
+    """Running word totals (single-space tokens) over a stream of ``seq, arrived_at, value``."""
+    unique = dedupe_stream(lines, ["seq"], "arrived_at", dedupe_delay)
+    return (unique.select(F.explode(space_tokens("value")).alias("word"))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+
+
+def category_totals(actions: DataFrame) -> DataFrame:
+    """Running category counts over a stream of landed action lines, each line once."""
+    valid = parse_action_line(actions).where("valid").select(
+        "file_name", "byte_pos", "click_category", "order_categories", "pay_categories")
+    return category_action_counts(valid.dropDuplicates(["file_name", "byte_pos"]))
+
+
 def cumulative_word_count(spark: SparkSession, data_dir: str,
                           dedupe_delay: str | None = None) -> DataFrame:
     """Word totals over the whole line stream, kept in streaming state across micro-batches.
@@ -42,9 +56,7 @@ def cumulative_word_count(spark: SparkSession, data_dir: str,
     out = run_folder(spark, "cumulative_word_count")
     for _ in range(RESTARTS):
         stream = stream_table(spark, data_dir, "line_stream").select("seq", "arrived_at", "value")
-        lines = dedupe_stream(stream, ["seq"], "arrived_at", dedupe_delay)
-        counts = (lines.select(F.explode(space_tokens("value")).alias("word"))
-                  .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+        counts = word_totals(stream, dedupe_delay)
         run_available(counts.writeStream.outputMode("update")
                       .foreachBatch(keyed_store_writer(f"{out}/totals")), f"{out}/_checkpoint")
     return read_keyed(spark, f"{out}/totals", ["word"], []).select("word", "n")
@@ -58,10 +70,7 @@ def streaming_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = run_folder(spark, "streaming_category_counts")
     for _ in range(RESTARTS):
-        stream = stream_table(spark, data_dir, "action_log")
-        valid = parse_action_line(stream).where("valid").select(
-            "file_name", "byte_pos", "click_category", "order_categories", "pay_categories")
-        counts = category_action_counts(valid.dropDuplicates(["file_name", "byte_pos"]))
+        counts = category_totals(stream_table(spark, data_dir, "action_log"))
         run_available(counts.writeStream.outputMode("update")
                       .foreachBatch(keyed_store_writer(f"{out}/counts")), f"{out}/_checkpoint")
     return read_keyed(spark, f"{out}/counts", ["category"], []) \
