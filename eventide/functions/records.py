@@ -15,12 +15,18 @@ from eventide.functions.text import col_of, drop_final_cr
 
 DIGITS = "^[0-9]+\\z"                       # ASCII digits, no sign or space
 SIGNED_DIGITS = "^-?[0-9]+\\z"              # optional leading minus
-ID_OR_MINUS_ONE = "^(-1|[0-9]+)\\z"         # an id, or the -1 "absent" sentinel
-ID_LIST_OR_NULL = "^(null|[0-9]+(,[0-9]+)*)\\z"  # comma-separated ids, or the word null
-DATETIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
 ACTION_FIELDS = 13
 
+# A whole valid action line in one pattern: fields 0, 2 and 5 are free text
+# without `_`; 1, 3 and 12 are digits; 4 is the action time; 6 and 7 are ids
+# or -1; 8 to 11 are id lists or the word null; extra fields may follow.
+_ID = "(?:-1|[0-9]+)"
+_LIST = "(?:null|[0-9]+(?:,[0-9]+)*)"
+ACTION_LINE = ("(?s)^[^_]*_[0-9]+_[^_]*_[0-9]+_"
+               "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}_[^_]*_"
+               f"{_ID}_{_ID}_{_LIST}_{_LIST}_{_LIST}_{_LIST}_[0-9]+(?:_.*)?\\z")
+
 
 def _digits_long(c: Column) -> Column:
     """The value of an all-digit field, null unless it is digits and fits a long."""
@@ -44,19 +50,14 @@ def parse_action_line(df: DataFrame, value: str = "value") -> DataFrame:
     11 paid products, 12 city id.  One trailing CR is dropped first; extra
     fields are ignored.  ``valid`` is true when every field has its shape.
     """
-    f = F.split(drop_final_cr(col_of(value)), "_", -1)
+    line = drop_final_cr(col_of(value))
+    f = F.split(line, "_", -1)
     g = [F.get(f, i) for i in range(ACTION_FIELDS)]
     event_time = F.try_to_timestamp(g[4], F.lit("yyyy-MM-dd HH:mm:ss"))
     lists = [_id_list(g[i]) for i in (8, 9, 10, 11)]
-    list_ok = [g[i].rlike(ID_LIST_OR_NULL) for i in (8, 9, 10, 11)]
-    valid = (
-        (F.size(f) >= ACTION_FIELDS)
-        & g[1].rlike(DIGITS) & g[3].rlike(DIGITS) & g[12].rlike(DIGITS)
-        & g[4].rlike(DATETIME) & event_time.isNotNull()
-        & g[6].rlike(ID_OR_MINUS_ONE) & g[7].rlike(ID_OR_MINUS_ONE)
-    )
-    for ok in list_ok:
-        valid = valid & ok
+    # One pattern match checks every field's shape; the calendar check catches
+    # well-formed but impossible times such as February 30.
+    valid = line.rlike(ACTION_LINE) & event_time.isNotNull()
     return df.select(
         "*",
         event_time.alias("event_time"),

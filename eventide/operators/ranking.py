@@ -44,3 +44,20 @@ def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank",
     return (stable.join(F.broadcast(offsets), "_part")
             .withColumn(rank_col, F.col("_offset") + F.col("_local") + 1)
             .drop("_part", "_local", "_offset"))
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
+                    item: str, rank_col: str = "rank", spread: int = 16) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (total within a group), numbered from 1.
+
+    A group is first split into ``spread`` sub-groups by a hash of ``item``;
+    each keeps its own top ``k``, and the final ranking sees at most
+    ``k * spread`` candidates per group.  The result is exact, and a group
+    with very many items is still ranked by many tasks.
+    """
+    sub = F.pmod(F.xxhash64(F.col(item)), F.lit(spread))
+    first = Window.partitionBy(*[F.col(g) for g in group], sub).orderBy(*order)
+    candidates = df.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r")
+    final = Window.partitionBy(*[F.col(g) for g in group]).orderBy(*order)
+    return candidates.withColumn(rank_col, F.row_number().over(final).cast("int")) \
+        .where(F.col(rank_col) <= k)

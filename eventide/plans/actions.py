@@ -8,12 +8,12 @@ the key plus the few parsed columns a job needs cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.records import action_category_field, parse_action_line
 from eventide.operators.aggregate import category_action_counts, category_clicks
-from eventide.operators.ranking import top_k
+from eventide.operators.ranking import top_k, top_k_per_group
 from eventide.session import run_folder
 from eventide.sources.tables import read_table
 
@@ -89,3 +89,41 @@ def action_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Quarantined lines written by :func:`parse_action_lines` under ``path``."""
     return (spark.read.parquet(path).where(F.col("status") == "quarantine")
             .select("file_name", "byte_pos", "value"))
+
+
+def hot_category_top_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the ten hottest categories, the ten sessions with the most clicks on it.
+
+    Ties go to the smaller session id.  The ten categories are a bounded
+    list, so they are broadcast to filter the clicks.
+    """
+    top = hot_category_top10(spark, data_dir).select(
+        F.col("rank").alias("category_rank"), "category")
+    clicks = valid_actions(read_table(spark, data_dir, "action_log"),
+                           ["session_id", "click_category"]).where(F.col("click_category").isNotNull())
+    per_session = (clicks.join(F.broadcast(top), clicks.click_category == top.category)
+                   .groupBy("category_rank", "category", "session_id")
+                   .agg(F.count(F.lit(1)).alias("clicks")))
+    ranked = top_k_per_group(per_session, ["category"], [F.desc("clicks"), F.asc("session_id")], 10,
+                             "session_id", rank_col="session_rank")
+    return ranked.select("category_rank", "category", "session_rank", "session_id", "clicks")
+
+
+def page_jump_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of pages visited one right after the other in a session, the
+    share of all visits to the first page that went straight on to the second.
+
+    Actions in a session are ordered by action time, then file and byte
+    position.  A session is one visitor's short run of actions, so each
+    window partition is small.
+    """
+    actions = valid_actions(read_table(spark, data_dir, "action_log"),
+                            ["session_id", "event_time", "page_id"])
+    w = Window.partitionBy("session_id").orderBy("event_time", "file_name", "byte_pos")
+    steps = actions.select("page_id", F.lead("page_id").over(w).alias("next_page"))
+    visits = steps.groupBy("page_id").agg(F.count(F.lit(1)).alias("visits"))
+    jumps = (steps.where(F.col("next_page").isNotNull())
+             .groupBy("page_id", "next_page").agg(F.count(F.lit(1)).alias("jumps")))
+    return (jumps.join(visits, "page_id")
+            .select(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"),
+                    "jumps", "visits", (F.col("jumps") / F.col("visits")).alias("rate")))

@@ -11,6 +11,8 @@ JOBS = {
     "category_action_counts": actions.category_action_counts_job,
     "click_action_lines": actions.click_action_lines,
     "parse_action_lines": actions.parse_action_lines,
+    "hot_category_top_sessions": actions.hot_category_top_sessions,
+    "page_jump_conversion": actions.page_jump_conversion,
     "parse_measure_lines": sensors.parse_measure_lines,
     "compare_previous": sensors.compare_previous,
     "emit_on_rise": sensors.emit_on_rise,
