@@ -27,9 +27,20 @@ from eventide.functions.text import one_line
 
 def write_text_lines(df: DataFrame, path: str, line: Column, partition_by: list[str] | None = None,
                      max_records_per_file: int | None = None, mode: str = "overwrite") -> None:
-    """Write one text line per row (LF and CR inside a line become spaces)."""
+    """Write one text line per row (LF and CR inside a line become spaces).
+
+    With ``max_records_per_file`` each task starts a new file after that many
+    lines; when the input has fewer partitions than the cluster has task
+    slots, rows are spread first so that many small files are written in
+    parallel rather than by one task.
+    """
     cols = [one_line(line).alias("value")] + [F.col(c) for c in (partition_by or [])]
-    writer = df.select(*cols).write.mode(mode)
+    out = df.select(*cols)
+    if max_records_per_file:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        if out.rdd.getNumPartitions() < slots:
+            out = out.repartition(slots)
+    writer = out.write.mode(mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     if partition_by:

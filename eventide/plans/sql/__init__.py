@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""DuckDB SQL stating what each job returns.
 
 Each file is named for the job it checks and reads the input tables as
 views named after them.  Tests run the job and the SQL over the same tables

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query as multisets of rows."""
+"""Compare a Spark result with a DuckDB query stating the expected result, as multisets of rows."""
 
 from __future__ import annotations
 
@@ -83,5 +83,5 @@ def diff(spark_df, con, sql: str, limit: int = 5) -> str:
         return ""
     extra = list((got - want).items())[:limit]
     missing = list((want - got).items())[:limit]
-    return (f"spark rows {sum(got.values())}, reference rows {sum(want.values())}\n"
-            f"only in spark: {extra}\nonly in reference: {missing}")
+    return (f"spark rows {sum(got.values())}, expected rows {sum(want.values())}\n"
+            f"only in spark: {extra}\nonly expected: {missing}")

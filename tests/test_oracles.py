@@ -26,10 +26,10 @@ def data(request, data_root):
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_reference_sql(spark, data, name):
+def test_job_matches_sql(spark, data, name):
     path, con = data
     assert diff(JOBS[name](spark, path), con, sql.load(name)) == ""
 
 
-def test_most_jobs_have_reference_sql():
+def test_most_jobs_have_sql():
     assert len(CHECKED) >= 60
