@@ -6,7 +6,8 @@ would send every row of a key to one task, and a hot key can hold a third of
 all rows.  Instead rows are cut into segments ``(key, seq div width)``:
 
 1. inside each segment a window gives the local position and previous value;
-2. a per-segment summary (row count and last value) is small, and a window
+2. a per-segment summary (row count and last value, read off the window's
+   output so the input is shuffled only once) is small, and a window
    over it, per key and ordered by segment, gives each segment's starting
    offset and the last value of the segment before it;
 3. joining the summary back turns local results into per-key results.
@@ -30,22 +31,39 @@ def _cols(names):
 
 def keyed_sequence(df: DataFrame, keys: list[str], seq: str, order: list[str] | None = None,
                    previous: str | None = None, rn: str = "rn", prev_col: str = "previous",
-                   width: int = SEGMENT_WIDTH) -> DataFrame:
+                   width: int = SEGMENT_WIDTH, distinct: bool = False) -> DataFrame:
     """Add ``rn``, each row's 1-based position within its key, and optionally
     ``prev_col``, the ``previous`` column of the key's row just before.
 
     Rows are ordered by ``order`` (default ``[seq]``); ``seq`` must be the
-    first ordering column and numeric, as segments are ranges of it.
+    first ordering column and numeric, as segments are ranges of it.  Key
+    columns must not be null.
+
+    With ``distinct``, identical rows (redelivered copies) count once.  Copies
+    share their key and ``seq``, so they meet in the same segment: the rows are
+    shuffled once by segment, and both the de-duplication and the window run
+    on that one partitioning.
     """
     order = order or [seq]
     seg = "_segment"
     local_w = Window.partitionBy(*_cols(keys), F.col(seg)).orderBy(*_cols(order))
     local = df.withColumn(seg, F.floor(F.col(seq) / F.lit(width)))
+    # Stated once up front (keys are never null), so the join adds no filter
+    # of its own to one branch and both branches stay identical.
+    present = F.col(seg).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    local = local.where(present)
+    if distinct:
+        local = local.repartition(*_cols(keys), F.col(seg)).distinct()
     local = local.withColumn("_local_rn", F.row_number().over(local_w))
-    aggs = [F.count(F.lit(1)).alias("_seg_n")]
+    # The summary reads the window's own output, so both branches share one
+    # scan and one shuffle (Spark reuses the exchange) and the summary's
+    # grouping needs no new shuffle.
+    aggs = [F.max("_local_rn").alias("_seg_n")]
     if previous:
         local = local.withColumn("_local_prev", F.lag(previous).over(local_w))
-        aggs.append(F.max_by(F.col(previous), F.struct(*_cols(order))).alias("_seg_last"))
+        aggs.append(F.max_by(F.col(previous), F.col("_local_rn")).alias("_seg_last"))
     summary = local.groupBy(*_cols(keys), F.col(seg)).agg(*aggs)
     seg_w = Window.partitionBy(*_cols(keys)).orderBy(seg)
     carried = [F.coalesce(F.sum("_seg_n").over(seg_w.rowsBetween(Window.unboundedPreceding, -1)),
@@ -53,10 +71,9 @@ def keyed_sequence(df: DataFrame, keys: list[str], seq: str, order: list[str] |
     if previous:
         carried.append(F.lag("_seg_last").over(seg_w).alias("_prev_seg_last"))
     summary = summary.select(*keys, seg, *carried)
-    s = summary.alias("_s")
-    cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_s.{k}")) for k in keys + [seg]]
-    joined = local.alias("_l").join(s, cond).select("_l.*", *[f"_s.{c}" for c in summary.columns
-                                                               if c not in keys + [seg]])
+    # A plain equi-join on (keys, segment): the large side is already
+    # partitioned that way by the window, so only the summary moves.
+    joined = local.join(summary, keys + [seg])
     out = joined.withColumn(rn, F.col("_offset") + F.col("_local_rn"))
     if previous:
         out = out.withColumn(prev_col, F.when(F.col("_local_rn") == 1, F.col("_prev_seg_last"))
@@ -66,15 +83,16 @@ def keyed_sequence(df: DataFrame, keys: list[str], seq: str, order: list[str] |
 
 
 def running_count(df: DataFrame, keys: list[str], seq: str, order: list[str] | None = None,
-                  out: str = "running_n", width: int = SEGMENT_WIDTH) -> DataFrame:
+                  out: str = "running_n", width: int = SEGMENT_WIDTH,
+                  distinct: bool = False) -> DataFrame:
     """Number of rows of the same key at or before each row, for every row."""
-    return keyed_sequence(df, keys, seq, order, rn=out, width=width)
+    return keyed_sequence(df, keys, seq, order, rn=out, width=width, distinct=distinct)
 
 
 def compare_previous(df: DataFrame, keys: list[str], seq: str, value: str,
-                     width: int = SEGMENT_WIDTH) -> DataFrame:
+                     width: int = SEGMENT_WIDTH, distinct: bool = False) -> DataFrame:
     """Each row with ``previous`` (the key's prior value, null first) and ``rose``."""
-    out = keyed_sequence(df, keys, seq, previous=value, width=width).drop("rn")
+    out = keyed_sequence(df, keys, seq, previous=value, width=width, distinct=distinct).drop("rn")
     return out.withColumn("rose", F.col(value) > F.col("previous"))
 
 
@@ -84,10 +102,10 @@ def _best(cols: list[str], by: Column) -> Column:
 
 def count_window_tumbling(df: DataFrame, keys: list[str], seq: str, value: str,
                           carry: list[str], size: int = 3,
-                          width: int = SEGMENT_WIDTH) -> DataFrame:
+                          width: int = SEGMENT_WIDTH, distinct: bool = False) -> DataFrame:
     """Per key, the row with the largest ``value`` in each full group of ``size``
     consecutive rows (smallest ``seq`` on ties).  A partial last group emits nothing."""
-    numbered = keyed_sequence(df, keys, seq, width=width)
+    numbered = keyed_sequence(df, keys, seq, width=width, distinct=distinct)
     grouped = (numbered.withColumn("grp", F.floor((F.col("rn") - 1) / size).cast("bigint"))
                .groupBy(*keys, "grp")
                .agg(F.count(F.lit(1)).alias("_n"),
@@ -97,13 +115,13 @@ def count_window_tumbling(df: DataFrame, keys: list[str], seq: str, value: str,
 
 def count_window_sliding(df: DataFrame, keys: list[str], seq: str, value: str,
                          carry: list[str], size: int = 3, slide: int = 2,
-                         width: int = SEGMENT_WIDTH) -> DataFrame:
+                         width: int = SEGMENT_WIDTH, distinct: bool = False) -> DataFrame:
     """Per key, at every ``slide``-th row r, the best of rows ``max(1, r-size+1)..r``.
 
     Each row is copied to the (at most ``size``) firings that see it; a firing
     at r counts only if row r exists.
     """
-    numbered = keyed_sequence(df, keys, seq, width=width)
+    numbered = keyed_sequence(df, keys, seq, width=width, distinct=distinct)
     firings = F.filter(F.sequence(F.col("rn"), F.col("rn") + size - 1),
                        lambda f: f % slide == 0)
     exploded = numbered.withColumn("_fire", F.explode(firings))
@@ -115,20 +133,23 @@ def count_window_sliding(df: DataFrame, keys: list[str], seq: str, value: str,
 
 
 def first_per_key(df: DataFrame, keys: list[str], seq: str, carry: list[str]) -> DataFrame:
-    """The row with the smallest ``seq`` of each key (a partial aggregate, skew-safe)."""
+    """The row with the smallest ``seq`` of each key (a partial aggregate, skew-safe).
+
+    Identical copies of a row cannot change the result, so none need removing.
+    """
     return (df.groupBy(*keys)
             .agg(F.min_by(F.struct(*_cols(carry)), F.col(seq)).alias("_first"))
             .select(*keys, "_first.*"))
 
 
 def panes(df: DataFrame, keys: list[str], seq: str, every: int = 3,
-          width: int = SEGMENT_WIDTH) -> DataFrame:
+          width: int = SEGMENT_WIDTH, distinct: bool = False) -> DataFrame:
     """Cut each key's rows, in ``seq`` order, into panes of ``every`` rows.
 
     Returns one row per pane: ``pane``, ``n``, ``first_seq``, ``last_seq`` and
     ``at_close`` (a short last pane, emitted only when its group closes).
     """
-    numbered = keyed_sequence(df, keys, seq, width=width)
+    numbered = keyed_sequence(df, keys, seq, width=width, distinct=distinct)
     return (numbered.withColumn("pane", F.floor((F.col("rn") - 1) / every).cast("int"))
             .groupBy(*keys, "pane")
             .agg(F.count(F.lit(1)).alias("n"), F.min(seq).alias("first_seq"),

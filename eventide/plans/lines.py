@@ -54,15 +54,16 @@ def interval_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_char_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every character, how often that code point occurred up to and including it."""
-    chars = lines(spark, data_dir, "value").select(
-        "seq", F.posexplode(code_points("value")).alias("pos", "ch"))
-    return ordered.running_count(chars, ["ch"], "seq", ["seq", "pos"]) \
+    raw = read_table(spark, data_dir, "line_stream")
+    chars = raw.select("seq", F.posexplode(code_points("value")).alias("pos", "ch"))
+    return ordered.running_count(chars, ["ch"], "seq", ["seq", "pos"], distinct=True) \
         .select("seq", F.col("pos").cast("int").alias("pos"), "ch", "running_n")
 
 
 def running_sum_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every line, how many equal lines arrived up to and including it."""
-    return ordered.running_count(lines(spark, data_dir, "value"), ["value"], "seq") \
+    raw = read_table(spark, data_dir, "line_stream").select("seq", "value")
+    return ordered.running_count(raw, ["value"], "seq", distinct=True) \
         .select("seq", "value", "running_n")
 
 

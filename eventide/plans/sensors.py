@@ -30,15 +30,19 @@ def typed_measures(lines: DataFrame) -> DataFrame:
                          "key", F.col("reading").alias("value"), "payload", "valid", "reason")
 
 
-def valid_measures(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """Valid readings, one row per ``seq``, with ``seq`` and ``cols`` (default: all).
-
-    ``seq`` identifies a reading, so removing copies needs only the columns
-    the job uses: the de-duplicating shuffle carries nothing else.
+def valid_measures(spark: SparkSession, data_dir: str, *cols: str, unique: bool = True) -> DataFrame:
+    """Valid readings with ``seq`` and ``cols`` (default: all).
+
+    With ``unique`` a redelivered reading counts once.  ``seq`` identifies a
+    reading, so removing copies needs only the columns the job uses: the
+    de-duplicating shuffle carries nothing else.  Jobs whose result a copy
+    cannot change (maxima, first rows), or that remove copies within their
+    own shuffle, pass ``unique=False``.
     """
     typed = typed_measures(read_table(spark, data_dir, "measure_lines"))
     keep = ["seq"] + [c for c in (cols or READING) if c != "seq"]
-    return typed.where("valid").select(*keep).distinct()
+    rows = typed.where("valid").select(*keep)
+    return rows.distinct() if unique else rows
 
 
 def parse_measure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,35 +65,36 @@ def measure_rejects(spark: SparkSession, path: str) -> DataFrame:
 
 def compare_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its sensor's previous reading and whether it rose."""
-    m = valid_measures(spark, data_dir, "key", "value")
-    return ordered.compare_previous(m, ["key"], "seq", "value") \
+    m = valid_measures(spark, data_dir, "key", "value", unique=False)
+    return ordered.compare_previous(m, ["key"], "seq", "value", distinct=True) \
         .select("key", "seq", "value", "previous", "rose")
 
 
 def emit_on_rise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only readings strictly higher than the sensor's previous reading."""
-    m = valid_measures(spark, data_dir, "key", "value", "payload")
-    return (ordered.compare_previous(m, ["key"], "seq", "value").where("rose")
+    m = valid_measures(spark, data_dir, "key", "value", "payload", unique=False)
+    return (ordered.compare_previous(m, ["key"], "seq", "value", distinct=True).where("rose")
             .select("key", "seq", "value", "payload", "previous"))
 
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's first reading by seq."""
-    m = valid_measures(spark, data_dir, "key", "value", "payload", "event_ts")
+    m = valid_measures(spark, data_dir, "key", "value", "payload", "event_ts", unique=False)
     return ordered.first_per_key(m, ["key"], "seq", ["seq", "value", "payload", "event_ts"])
 
 
 def count_window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest reading of each full group of 3 consecutive readings per sensor."""
-    m = valid_measures(spark, data_dir, "key", "value", "payload")
-    return ordered.count_window_tumbling(m, ["key"], "seq", "value", BEST, size=3) \
+    m = valid_measures(spark, data_dir, "key", "value", "payload", unique=False)
+    return ordered.count_window_tumbling(m, ["key"], "seq", "value", BEST, size=3, distinct=True) \
         .select("key", "grp", "seq", "value", "payload")
 
 
 def count_window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """On every 2nd reading per sensor, the largest of the last 3."""
-    m = valid_measures(spark, data_dir, "key", "value", "payload")
-    return ordered.count_window_sliding(m, ["key"], "seq", "value", BEST, size=3, slide=2) \
+    m = valid_measures(spark, data_dir, "key", "value", "payload", unique=False)
+    return ordered.count_window_sliding(m, ["key"], "seq", "value", BEST, size=3, slide=2,
+                                        distinct=True) \
         .select("key", "rn", "seq", "value", "payload")
 
 
@@ -114,20 +119,20 @@ def range_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and 3 s event-time window, the reading with the largest value (first wins ties)."""
-    return windows.window_max_by(valid_measures(spark, data_dir, *WINDOWED), "key", "event_ts", "value",
-                                 "seq", BEST, "3 seconds")
+    return windows.window_max_by(valid_measures(spark, data_dir, *WINDOWED, unique=False), "key",
+                                 "event_ts", "value", "seq", BEST, "3 seconds")
 
 
 def sliding_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the largest reading in 4 s windows sliding every 2 s."""
-    return windows.window_max_by(valid_measures(spark, data_dir, *WINDOWED), "key", "event_ts", "value",
-                                 "seq", BEST, "4 seconds", "2 seconds")
+    return windows.window_max_by(valid_measures(spark, data_dir, *WINDOWED, unique=False), "key",
+                                 "event_ts", "value", "seq", BEST, "4 seconds", "2 seconds")
 
 
 def tumbling_reduce_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """As a pairwise max reduce per sensor and 3 s window: the later row wins ties."""
-    return windows.window_max_by(valid_measures(spark, data_dir, *WINDOWED), "key", "event_ts", "value",
-                                 "seq", BEST, "3 seconds", last_wins=True)
+    return windows.window_max_by(valid_measures(spark, data_dir, *WINDOWED, unique=False), "key",
+                                 "event_ts", "value", "seq", BEST, "3 seconds", last_wins=True)
 
 
 def tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +186,9 @@ def tumbling_process(spark: SparkSession, data_dir: str, fn=window_summary,
 
 def tumbling_early_fire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panes of 3 readings per sensor window, the short remainder flagged as fired at close."""
-    m = windows.with_window(valid_measures(spark, data_dir, "key", "event_ts"), "event_ts",
-                            "3 seconds")
-    return ordered.panes(m, ["key", "window_start", "window_end"], "seq", every=3) \
+    m = windows.with_window(valid_measures(spark, data_dir, "key", "event_ts", unique=False),
+                            "event_ts", "3 seconds")
+    return ordered.panes(m, ["key", "window_start", "window_end"], "seq", every=3, distinct=True) \
         .select("key", "window_start", "window_end", "pane", "n", "first_seq", "last_seq",
                 "at_close")
 
