@@ -169,3 +169,17 @@ def parse_user_json(df: DataFrame, value: str = "value") -> DataFrame:
         username.alias("username"),
         age.alias("age"),
     )
+
+
+def typed_records(df: DataFrame, schema) -> DataFrame:
+    """Name and type positional columns to a declared schema.
+
+    Columns are renamed by position and cast to the declared types; under
+    ANSI mode a value that does not convert fails the job rather than
+    silently becoming null.
+    """
+    from pyspark.sql.types import StructType
+
+    target = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    named = df.toDF(*target.fieldNames()[: len(df.columns)])
+    return named.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])

@@ -68,3 +68,26 @@ def range_counts(df: DataFrame, value: str, lo: float = 16.2, hi: float = 37.2)
     label = range_label(F.col(value), lo, hi)
     return df.agg(F.count_if(label == "normal").alias("normal"),
                   F.count_if(label == "abnormal").alias("abnormal"))
+
+
+def map_with_setup(df: DataFrame, setup, fn, schema: str, teardown=None) -> DataFrame:
+    """Map batches of rows with per-task setup and teardown.
+
+    ``setup()`` runs once per task before the first batch (for example to open
+    a connection or load a model); ``fn(resource, batch)`` maps each pandas
+    batch; ``teardown(resource)`` runs after the last batch, even on failure.
+    """
+    from eventide.session import ship_package
+
+    ship_package(df.sparkSession)
+
+    def run(batches):
+        resource = setup()
+        try:
+            for batch in batches:
+                yield fn(resource, batch)
+        finally:
+            if teardown is not None:
+                teardown(resource)
+
+    return df.mapInPandas(run, schema)
