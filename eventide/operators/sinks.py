@@ -160,3 +160,44 @@ def failover_writer(targets: list[tuple[str, int, Callable[[DataFrame, int], Non
         finally:
             batch.unpersist()
     return write
+
+
+# ---------------------------------------------------------------------------
+# relational upsert
+# ---------------------------------------------------------------------------
+
+def merge_statement(table: str, staging: str, keys: list[str], columns: list[str],
+                    order: str | None = None) -> str:
+    """Standard SQL ``MERGE`` applying a staging table of latest rows to ``table``.
+
+    Rows update when the key exists (and, with ``order``, only when the staged
+    row is not older), and insert otherwise, so applying it twice is harmless.
+    """
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    values = [c for c in columns if c not in keys]
+    guard = f" AND s.{order} >= t.{order}" if order else ""
+    sets = ", ".join(f"{c} = s.{c}" for c in values)
+    cols = ", ".join(columns)
+    vals = ", ".join(f"s.{c}" for c in columns)
+    return (f"MERGE INTO {table} AS t USING {staging} AS s ON {on} "
+            f"WHEN MATCHED{guard} THEN UPDATE SET {sets} "
+            f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
+
+
+def jdbc_upsert_writer(url: str, table: str, keys: list[str], order: str,
+                       run_statement: Callable[[str], None],
+                       properties: dict[str, str] | None = None):
+    """A ``foreachBatch`` function upserting each batch into a relational table.
+
+    The batch is reduced to the last row per key, written in parallel over
+    JDBC to a staging table named by the batch id, and applied with one
+    ``MERGE`` that ``run_statement`` executes on the database.  A retried
+    batch rewrites its staging table and re-applies the same merge.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_per_key(batch, keys, order)
+        staging = f"{table}_staging_{batch_id}"
+        latest.write.mode("overwrite").jdbc(url, staging, properties=properties or {})
+        run_statement(merge_statement(table, staging, keys, latest.columns, order))
+        run_statement(f"DROP TABLE {staging}")
+    return write

@@ -81,3 +81,17 @@ def test_tail_resumes_from_saved_positions(spark):
 
 def test_run_folders_are_fresh(spark):
     assert run_folder(spark, "x") != run_folder(spark, "x")
+
+
+def test_merge_statement_upserts_idempotently():
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("CREATE TABLE people (id BIGINT, name VARCHAR, seq BIGINT)")
+    con.execute("INSERT INTO people VALUES (1, 'a', 1), (3, 'old', 9)")
+    con.execute("CREATE TABLE staged AS SELECT * FROM (VALUES (1, 'c', 3), (2, 'b', 2), (3, 'stale', 5)) v(id, name, seq)")
+    stmt = sinks.merge_statement("people", "staged", ["id"], ["id", "name", "seq"], order="seq")
+    con.execute(stmt)
+    con.execute(stmt)
+    assert con.execute("SELECT * FROM people ORDER BY id").fetchall() == [
+        (1, "c", 3), (2, "b", 2), (3, "old", 9)]
