@@ -8,11 +8,12 @@ the key plus the few parsed columns a job needs cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.records import action_category_field, parse_action_line
 from eventide.operators.aggregate import category_action_counts, category_clicks
+from eventide.operators.ordered import keyed_sequence
 from eventide.operators.ranking import top_k, top_k_per_group
 from eventide.session import run_folder
 from eventide.sources.tables import read_table
@@ -114,16 +115,19 @@ def page_jump_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     share of all visits to the first page that went straight on to the second.
 
     Actions in a session are ordered by action time, then file and byte
-    position.  A session is one visitor's short run of actions, so each
-    window partition is small.
+    position.  Each action is paired with the one before it in its session;
+    sessions are cut into one-hour segments so that even a session holding a
+    large share of all actions is ordered by many tasks.
     """
     actions = valid_actions(read_table(spark, data_dir, "action_log"),
                             ["session_id", "event_time", "page_id"])
-    w = Window.partitionBy("session_id").orderBy("event_time", "file_name", "byte_pos")
-    steps = actions.select("page_id", F.lead("page_id").over(w).alias("next_page"))
-    visits = steps.groupBy("page_id").agg(F.count(F.lit(1)).alias("visits"))
-    jumps = (steps.where(F.col("next_page").isNotNull())
-             .groupBy("page_id", "next_page").agg(F.count(F.lit(1)).alias("jumps")))
-    return (jumps.join(visits, "page_id")
-            .select(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"),
-                    "jumps", "visits", (F.col("jumps") / F.col("visits")).alias("rate")))
+    timed = actions.withColumn("_us", F.unix_micros("event_time"))
+    steps = keyed_sequence(timed, ["session_id"], "_us", order=["_us", "file_name", "byte_pos"],
+                           previous="page_id", prev_col="from_page", width=3_600_000_000)
+    visits = actions.groupBy(F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("visits"))
+    jumps = (steps.where(F.col("from_page").isNotNull())
+             .groupBy("from_page", F.col("page_id").alias("to_page"))
+             .agg(F.count(F.lit(1)).alias("jumps")))
+    return (jumps.join(visits, "from_page")
+            .select("from_page", "to_page", "jumps", "visits",
+                    (F.col("jumps") / F.col("visits")).alias("rate")))
