@@ -107,7 +107,7 @@ def range_classify(spark: SparkSession, data_dir: str,
     """
     m = valid_measures(spark, data_dir, "key", "value")
     labelled = m.select("seq", "key", "value", range_label(F.col("value")).alias("label"))
-    obs = observation or Observation("range_counters")
+    obs = observation or Observation()
     return labelled.observe(obs, F.count_if(F.col("label") == "normal").alias("normal"),
                             F.count_if(F.col("label") == "abnormal").alias("abnormal"))
 
