@@ -78,10 +78,31 @@ def write_keyed_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def _compaction_marker(spark: SparkSession, path: str):
+    """The latest compaction of the store, as ``(through_batch, snapshot_path)``, or None."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        marks = spark.read.schema("through bigint, snapshot string").parquet(f"{path}/_compacted")
+    except AnalysisException:
+        return None
+    last = marks.orderBy(F.desc("through")).limit(1).collect()
+    return (last[0].through, last[0].snapshot) if last else None
+
+
 def read_keyed(spark: SparkSession, path: str, keys: list[str], order: list[str]) -> DataFrame:
     """Current contents of a keyed store: per key, the row that sorts last by
-    ``order`` and then by batch id (a later write wins)."""
+    ``order`` and then by batch id (a later write wins).
+
+    After :func:`compact_keyed`, only the snapshot and the batches written
+    since are read.
+    """
     rows = spark.read.parquet(path)
+    marker = _compaction_marker(spark, path)
+    if marker is not None:
+        through, snapshot = marker
+        base = spark.read.parquet(snapshot).withColumn("batch", F.lit(-1).cast(rows.schema["batch"].dataType))
+        rows = base.unionByName(rows.where(F.col("batch") > through))
     value_cols = [c for c in rows.columns if c not in keys and c != "batch"]
     ordering = F.struct(*[F.col(c) for c in order], F.col("batch"))
     return (rows.groupBy(*keys)
@@ -89,6 +110,24 @@ def read_keyed(spark: SparkSession, path: str, keys: list[str], order: list[str]
             .select(*keys, "_row.*"))
 
 
+def compact_keyed(spark: SparkSession, path: str, keys: list[str], order: list[str]) -> int:
+    """Snapshot the store's current contents so readers skip older batches.
+
+    The snapshot is written first and then recorded in the marker, so a
+    failure in between leaves readers on the previous state.  Returns the last
+    batch id the snapshot covers.  Old batch folders stay; removing them is
+    left to the store's retention policy.
+    """
+    import uuid
+
+    through = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    snapshot = f"{path}/_snapshots/{uuid.uuid4().hex}"
+    read_keyed(spark, path, keys, order).write.parquet(snapshot)
+    marks = spark.createDataFrame([(int(through), snapshot)], "through bigint, snapshot string")
+    marks.write.mode("append").parquet(f"{path}/_compacted")
+    return int(through)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Last write wins: per key, the row with the largest ``order`` (a partial aggregate)."""
     others = [c for c in df.columns if c not in keys]

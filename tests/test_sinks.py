@@ -95,3 +95,17 @@ def test_merge_statement_upserts_idempotently():
     con.execute(stmt)
     assert con.execute("SELECT * FROM people ORDER BY id").fetchall() == [
         (1, "c", 3), (2, "b", 2), (3, "old", 9)]
+
+
+def test_compacted_store_reads_the_same(spark):
+    store = run_folder(spark, "test_compact")
+    schema = "id bigint, v string, seq bigint"
+    sinks.write_keyed_batch(spark.createDataFrame([(1, "a", 1), (2, "b", 2)], schema), store, 0)
+    sinks.write_keyed_batch(spark.createDataFrame([(1, "c", 3)], schema), store, 1)
+    assert sinks.compact_keyed(spark, store, ["id"], ["seq"]) == 1
+    sinks.write_keyed_batch(spark.createDataFrame([(3, "d", 4), (2, "e", 5)], schema), store, 2)
+    got = sorted(tuple(r) for r in sinks.read_keyed(spark, store, ["id"], ["seq"]).collect())
+    assert got == [(1, "c", 3), (2, "e", 5), (3, "d", 4)]
+    # A retried batch after compaction still replaces only its own folder.
+    sinks.write_keyed_batch(spark.createDataFrame([(3, "d", 4), (2, "e", 5)], schema), store, 2)
+    assert sorted(tuple(r) for r in sinks.read_keyed(spark, store, ["id"], ["seq"]).collect()) == got
