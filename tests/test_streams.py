@@ -83,3 +83,42 @@ def test_window_maxima_emit_closed_windows_only(spark):
     assert (2, "b") in got
     assert all(payload != "late" for _, payload in got)
     assert (6, "e") not in got  # its window is still open
+
+
+def test_stream_enriched_from_static_dimension(spark):
+    from eventide.operators import joins
+
+    run = run_folder(spark, "test_stream_static")
+    schema = "seq bigint, id bigint, code bigint"
+    dim = spark.createDataFrame([(1, "男"), (2, "女")], "code bigint, label string")
+    land(spark, f"{run}/in", [(1, 10, 1), (2, 11, 2)], schema)
+    land(spark, f"{run}/in", [(3, 12, 1)], schema)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{run}/in")
+    run_available(joins.lookup_strict(stream, dim, "code", "label").writeStream.format("parquet"),
+                  f"{run}/ckpt", path=f"{run}/out")
+    got = sorted((r.seq, r.label) for r in spark.read.parquet(f"{run}/out").collect())
+    assert got == [(1, "男"), (2, "女"), (3, "男")]
+
+
+def test_stream_window_join_equals_batch(spark):
+    import datetime as dt
+
+    from eventide.operators import joins
+
+    run = run_folder(spark, "test_stream_join")
+    t0 = dt.datetime(2024, 3, 6, 10, tzinfo=dt.timezone.utc)
+    ls, rs = "code bigint, ts timestamp, name string", "code bigint, uts timestamp, label string"
+    left = [(1, t0 + dt.timedelta(seconds=s), f"n{s}") for s in (0, 1, 4, 7, 8)]
+    right = [(1, t0 + dt.timedelta(seconds=s), f"l{s}") for s in (2, 5, 6, 9)] + [(2, t0, "other")]
+    for i in range(2):
+        land(spark, f"{run}/l", left[i * 3:(i + 1) * 3], ls)
+        land(spark, f"{run}/r", right[i * 3:(i + 1) * 3], rs)
+    lstream = spark.readStream.schema(ls).option("maxFilesPerTrigger", "1").parquet(f"{run}/l")
+    rstream = spark.readStream.schema(rs).option("maxFilesPerTrigger", "1").parquet(f"{run}/r")
+    joined = joins.window_join(lstream, rstream, ["code"], "ts", "uts", delay="1 minute")
+    run_available(joined.writeStream.format("parquet"), f"{run}/ckpt", path=f"{run}/out")
+    got = sorted((r.name, r.label) for r in spark.read.parquet(f"{run}/out").collect())
+    batch = joins.window_join(spark.createDataFrame(left, ls), spark.createDataFrame(right, rs),
+                              ["code"], "ts", "uts")
+    assert got == sorted((r.name, r.label) for r in batch.collect())
+    assert got == [("n0", "l2"), ("n1", "l2"), ("n4", "l5"), ("n7", "l6"), ("n8", "l6")]
