@@ -122,3 +122,31 @@ def test_stream_window_join_equals_batch(spark):
                               ["code"], "ts", "uts")
     assert got == sorted((r.name, r.label) for r in batch.collect())
     assert got == [("n0", "l2"), ("n1", "l2"), ("n4", "l5"), ("n7", "l6"), ("n8", "l6")]
+
+
+def test_early_fire_panes_on_a_stream(spark):
+    import datetime as dt
+
+    from eventide.streaming.early_fire import early_fire_panes
+
+    run = run_folder(spark, "test_early_fire")
+    t0 = dt.datetime(2024, 3, 6, 10, tzinfo=dt.timezone.utc)
+    schema = "key string, seq bigint, ts timestamp"
+
+    def at(seq, ms):
+        return ("s", seq, t0 + dt.timedelta(milliseconds=ms))
+
+    landings = [[at(1, 0), at(2, 100), at(3, 200), at(4, 300)],
+                [at(5, 1000), at(6, 2000), at(8, 2500)],
+                [at(7, 40000)],                      # moves the watermark past the first window
+                [at(9, 41000)]]
+    for part in landings:
+        land(spark, f"{run}/in", part, schema)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{run}/in")
+    run_available(early_fire_panes(stream, "key", "ts", "seq", delay="5 seconds")
+                  .writeStream.format("parquet").outputMode("append"), f"{run}/ckpt", path=f"{run}/out")
+    got = sorted((r.pane, r.n, r.first_seq, r.last_seq, r.at_close)
+                 for r in spark.read.parquet(f"{run}/out").collect())
+    assert (0, 3, 1, 3, False) in got
+    assert (1, 3, 4, 6, False) in got
+    assert (2, 1, 8, 8, True) in got
