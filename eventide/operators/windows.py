@@ -95,11 +95,16 @@ def process_groups(df: DataFrame, keys: list[str], order: list[str], fn, schema:
                 batch = pd.concat([pending, batch], ignore_index=True)
             if batch.empty:
                 continue
-            ids = batch[keys].ne(batch[keys].shift()).any(axis=1).cumsum()
-            last = ids.iloc[-1]
-            done, pending = batch[ids != last], batch[ids == last]
-            for _, group in done.groupby(ids[ids != last], sort=False):
-                yield fn(group.reset_index(drop=True))
+            # Row positions where a new group starts; the last group may
+            # continue in the next batch, so it waits.
+            changed = batch[keys].ne(batch[keys].shift()).any(axis=1).to_numpy()
+            starts = changed.nonzero()[0].tolist()
+            pending = batch.iloc[starts[-1]:]
+            bounds = starts + [starts[-1]]
+            outputs = [fn(batch.iloc[a:b].reset_index(drop=True)) for a, b in zip(bounds, bounds[1:]) if b > a]
+            if outputs:
+                # One Arrow batch per input batch, not one per group.
+                yield pd.concat(outputs, ignore_index=True)
         if pending is not None and not pending.empty:
             yield fn(pending.reset_index(drop=True))
 
