@@ -57,8 +57,13 @@ def space_tokens(c) -> Column:
 
 
 def code_points(c) -> Column:
-    """The Unicode code points of a string, in order; an empty string gives none."""
-    return F.regexp_extract_all(col_of(c), F.lit("(?s)."), 0)
+    """The Unicode code points of a string, in order; an empty string gives none.
+
+    Splitting on the empty pattern cuts between code points (a surrogate
+    pair stays whole); only the empty string needs a special case.
+    """
+    c = col_of(c)
+    return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(c, "", -1))
 
 
 def first_code_point(c) -> Column:
