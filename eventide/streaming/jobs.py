@@ -35,3 +35,22 @@ def window_maxima(measures: DataFrame, delay: str = "10 seconds", size: str = "3
     unique = valid.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["seq"])
     return windows.window_max_by(unique, "key", "event_ts", "value", "seq",
                                  ["seq", "value", "payload"], size)
+
+
+def asof_enrich_writer(read_updates, out: str, key: str, ts: str, seq: str, value: str,
+                       result: str, segment_seconds: int = 60):
+    """A ``foreachBatch`` function giving each micro-batch of facts the latest
+    update of its key at or before the fact's time.
+
+    ``read_updates()`` returns the updates landed so far (a batch read, taken
+    afresh for every micro-batch), so a fact sees every update that landed
+    before its batch ran; earlier output is never revised.  Each batch is
+    written to its own folder, replaced if the batch is retried.
+    """
+    from eventide.operators.joins import latest_before
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        enriched = latest_before(batch, read_updates(), key, ts, seq, value, result,
+                                 segment_seconds=segment_seconds)
+        enriched.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    return write

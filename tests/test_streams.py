@@ -150,3 +150,28 @@ def test_early_fire_panes_on_a_stream(spark):
     assert (0, 3, 1, 3, False) in got
     assert (1, 3, 4, 6, False) in got
     assert (2, 1, 8, 8, True) in got
+
+
+def test_asof_enrichment_per_micro_batch(spark):
+    import datetime as dt
+
+    from eventide.operators import joins
+    from eventide.streaming.jobs import asof_enrich_writer
+
+    run = run_folder(spark, "test_asof_stream")
+    t0 = dt.datetime(2024, 3, 6, 10, tzinfo=dt.timezone.utc)
+    us, fs = "seq bigint, ts timestamp, code bigint, label string", "seq bigint, ts timestamp, code bigint, id bigint"
+    updates = [(1, t0, 1, "男"), (2, t0 + dt.timedelta(seconds=5), 1, "女"), (3, t0, 2, "x")]
+    facts = [(10, t0 + dt.timedelta(seconds=1), 1, 7), (11, t0 + dt.timedelta(seconds=6), 1, 8),
+             (12, t0 + dt.timedelta(seconds=2), 3, 9)]
+    land(spark, f"{run}/updates", updates, us)
+    land(spark, f"{run}/facts", facts[:2], fs)
+    land(spark, f"{run}/facts", facts[2:], fs)
+    stream = spark.readStream.schema(fs).option("maxFilesPerTrigger", "1").parquet(f"{run}/facts")
+    writer = asof_enrich_writer(lambda: spark.read.parquet(f"{run}/updates"), f"{run}/out",
+                                "code", "ts", "seq", "label", "label")
+    run_available(stream.writeStream.foreachBatch(writer), f"{run}/ckpt")
+    got = sorted((r.seq, r.label) for r in spark.read.parquet(f"{run}/out").collect())
+    batch = joins.latest_before(spark.createDataFrame(facts, fs), spark.createDataFrame(updates, us),
+                                "code", "ts", "seq", "label", "label")
+    assert got == sorted((r.seq, r.label) for r in batch.collect()) == [(10, "男"), (11, "女"), (12, None)]
