@@ -37,11 +37,19 @@ def word_totals(lines: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def category_totals(actions: DataFrame) -> DataFrame:
-    """Running category counts over a stream of landed action lines, each line once."""
+def category_totals(actions: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
+    """Running category counts over a stream of landed action lines, each line once.
+
+    Copies of a line share its action time, so with ``dedupe_delay`` the
+    remembered line keys expire once the watermark on the action time has
+    passed them (choose a delay longer than lines can arrive late);
+    by default every line key is remembered.
+    """
     valid = parse_action_line(actions).where("valid").select(
-        "file_name", "byte_pos", "click_category", "order_categories", "pay_categories")
-    return category_action_counts(valid.dropDuplicates(["file_name", "byte_pos"]))
+        "file_name", "byte_pos", "event_time", "click_category", "order_categories",
+        "pay_categories")
+    unique = dedupe_stream(valid, ["file_name", "byte_pos"], "event_time", dedupe_delay)
+    return category_action_counts(unique)
 
 
 def cumulative_word_count(spark: SparkSession, data_dir: str,

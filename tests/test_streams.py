@@ -175,3 +175,25 @@ def test_asof_enrichment_per_micro_batch(spark):
     batch = joins.latest_before(spark.createDataFrame(facts, fs), spark.createDataFrame(updates, us),
                                 "code", "ts", "seq", "label", "label")
     assert got == sorted((r.seq, r.label) for r in batch.collect()) == [(10, "男"), (11, "女"), (12, None)]
+
+
+def test_category_totals_count_a_reshipped_line_once(spark):
+    from eventide.plans import streams
+
+    run = run_folder(spark, "test_category_stream")
+    schema = "file_name string, byte_pos bigint, value string"
+    base = "2024-03-04_1_s_2_2024-03-04 00:00:0{}_null_{}_9_{}_null_{}_null_7"
+    lines = [("/a.log", 0, base.format(1, 5, "null", "null")),
+             ("/a.log", 60, base.format(2, -1, "5,6", "null")),
+             ("/a.log", 120, base.format(3, -1, "null", "6")),
+             ("/b.log", 0, base.format(4, 6, "null", "null")),
+             ("/b.log", 60, "truncated_line")]
+    landings = [lines[:2], lines[1:3] + [lines[0]], lines[3:]]     # copies in later batches
+    for part in landings:
+        land(spark, f"{run}/in", part, schema)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{run}/in")
+        run_available(streams.category_totals(stream).writeStream.outputMode("update")
+                      .foreachBatch(keyed_writer(f"{run}/counts")), f"{run}/ckpt")
+    got = sorted(tuple(r) for r in read_keyed(spark, f"{run}/counts", ["category"], [])
+                 .select("category", "clicks", "orders", "pays").collect())
+    assert got == [(5, 1, 1, 0), (6, 1, 1, 1)]
