@@ -80,12 +80,11 @@ def write_keyed_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _compaction_marker(spark: SparkSession, path: str):
     """The latest compaction of the store, as ``(through_batch, snapshot_path)``, or None."""
-    from pyspark.sql.utils import AnalysisException
+    from eventide.session import path_exists
 
-    try:
-        marks = spark.read.schema("through bigint, snapshot string").parquet(f"{path}/_compacted")
-    except AnalysisException:
+    if not path_exists(spark, f"{path}/_compacted"):
         return None
+    marks = spark.read.schema("through bigint, snapshot string").parquet(f"{path}/_compacted")
     last = marks.orderBy(F.desc("through")).limit(1).collect()
     return (last[0].through, last[0].snapshot) if last else None
 

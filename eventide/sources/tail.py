@@ -13,17 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from eventide.operators.joins import checked_broadcast
+from eventide.session import path_exists
 
 
 def _last_run(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame | None]:
-    try:
-        saved = spark.read.schema("file_name string, pos bigint, run bigint") \
-            .parquet(f"{state_dir}/positions")
-    except AnalysisException:
+    if not path_exists(spark, f"{state_dir}/positions"):
         return -1, None
+    saved = spark.read.schema("file_name string, pos bigint, run bigint") \
+        .parquet(f"{state_dir}/positions")
     last = saved.agg(F.max("run")).first()[0]
     if last is None:
         return -1, None
