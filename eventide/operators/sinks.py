@@ -239,3 +239,18 @@ def jdbc_upsert_writer(url: str, table: str, keys: list[str], order: str,
         run_statement(merge_statement(table, staging, keys, latest.columns, order))
         run_statement(f"DROP TABLE {staging}")
     return write
+
+
+def rolling_text_stream(stream: DataFrame, path: str, checkpoint: str, line: Column,
+                        max_records_per_file: int = 10, interval: str | None = "60 seconds"):
+    """Start a text-file stream whose files roll by record count and by time.
+
+    Each trigger (every ``interval``) commits new files, and no file holds
+    more than ``max_records_per_file`` lines.  The file sink's log makes every
+    committed file visible exactly once.  Returns the started query.
+    """
+    writer = (stream.select(one_line(line).alias("value")).writeStream.format("text")
+              .option("maxRecordsPerFile", str(max_records_per_file))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start(path)

@@ -80,3 +80,18 @@ def stream_file_groups(spark: SparkSession, groups: dict[str, tuple[str, str, di
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of small files with their 1-based line numbers: ``file_name``, ``line_no``, ``value``.
+
+    Each file is read whole (``wholetext``) so line order is known; use it for
+    bounded inputs such as dimension files, not for large logs.  A final line
+    break does not add an empty last line.
+    """
+    use_utc(spark)
+    whole = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), "value")
+    body = F.regexp_replace("value", "\\n\\z", "")
+    return whole.select("file_name", F.posexplode(F.split(body, "\\n", -1)).alias("pos", "value")) \
+        .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value")

@@ -82,3 +82,24 @@ def test_map_with_setup_runs_once_per_task(spark):
     got = map_with_setup(df, setup, label, "reading long, label string")
     counts = {r.label: r["count"] for r in got.groupBy("label").count().collect()}
     assert counts == {"normal": 21, "abnormal": 79}
+
+
+def test_numbered_lines(spark):
+    root = local(run_folder(spark, "test_numbered"))
+    write_lines(f"{root}/d", "codes.csv", ["code,label", "1,男", "", " 12 , x"])
+    got = [(r.line_no, r.value) for r in files.scan_numbered_lines(spark, f"{root}/d").orderBy("line_no").collect()]
+    assert got == [(1, "code,label"), (2, "1,男"), (3, ""), (4, " 12 , x")]
+
+
+def test_rolling_text_stream(spark):
+    from eventide.operators.sinks import files_with_counts, rolling_text_stream
+
+    root = local(run_folder(spark, "test_rolling_stream"))
+    spark.range(0, 35).select(F.col("id").cast("string").alias("body")).coalesce(1) \
+        .write.parquet(f"{root}/in")
+    stream = spark.readStream.schema("body string").parquet(f"{root}/in")
+    query = rolling_text_stream(stream, f"{root}/out", f"{root}/ckpt", F.col("body"),
+                                max_records_per_file=10, interval=None)
+    query.awaitTermination()
+    counts = sorted(r.n_records for r in files_with_counts(spark, f"{root}/out").collect())
+    assert counts == [5, 10, 10, 10]
