@@ -25,18 +25,32 @@ from eventide.functions.text import one_line
 # text files
 # ---------------------------------------------------------------------------
 
+# Rows per output file when writing into partition folders.
+FOLDER_FILE_ROWS = 5_000_000
+
+
 def write_text_lines(df: DataFrame, path: str, line: Column, partition_by: list[str] | None = None,
                      max_records_per_file: int | None = None, mode: str = "overwrite") -> None:
     """Write one text line per row (LF and CR inside a line become spaces).
 
-    With ``max_records_per_file`` each task starts a new file after that many
-    lines; when the input has fewer partitions than the cluster has task
-    slots, rows are spread first so that many small files are written in
+    With ``partition_by`` rows are first rebalanced by the folder columns
+    (the ``REBALANCE`` hint): each folder is written by few tasks, so it gets
+    few files, while adaptive execution merges small partitions and splits a
+    folder holding a large share of the rows over several tasks.  Files hold
+    at most ``FOLDER_FILE_ROWS`` lines unless ``max_records_per_file`` says
+    otherwise.
+
+    With ``max_records_per_file`` alone each task starts a new file after
+    that many lines; when the input has fewer partitions than the cluster has
+    task slots, rows are spread first so that many small files are written in
     parallel rather than by one task.
     """
     cols = [one_line(line).alias("value")] + [F.col(c) for c in (partition_by or [])]
     out = df.select(*cols)
-    if max_records_per_file:
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
+        max_records_per_file = max_records_per_file or FOLDER_FILE_ROWS
+    elif max_records_per_file:
         slots = df.sparkSession.sparkContext.defaultParallelism
         if out.rdd.getNumPartitions() < slots:
             out = out.repartition(slots)
