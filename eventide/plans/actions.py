@@ -71,14 +71,16 @@ def split_actions(lines: DataFrame) -> DataFrame:
         "status", F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine")))
 
 
-def parse_action_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_action_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Type action lines into records; invalid lines go to a quarantine.
 
     One write, partitioned by status, stores both the typed actions and the
     quarantined raw lines (``file_name``, ``byte_pos``, ``value``).  The job
-    returns the typed actions read back.
+    returns the typed actions read back.  ``out`` names the output folder (a
+    fresh one under the shared root by default); read the quarantine with
+    :func:`action_quarantine`.
     """
-    out = run_folder(spark, "parse_action_lines")
+    out = out or run_folder(spark, "parse_action_lines")
     (split_actions(read_table(spark, data_dir, "action_log"))
      .select(*ACTION_COLUMNS, "value", "status")
      .write.mode("overwrite").partitionBy("status").parquet(out))

@@ -40,14 +40,15 @@ def syslog_enrich_headers(spark: SparkSession, data_dir: str) -> DataFrame:
                                   for k in ("timestamp", "hostname", "hn")], "body")
 
 
-def ingest_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_envelopes(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """One row per event in each posted JSON array; posts that are not arrays are quarantined.
 
     The quarantine (post id, time, content type and payload) is written
-    alongside; the job returns the events.
+    to ``quarantine`` (a fresh folder by default); the job returns the events.
     """
     posts = read_table(spark, data_dir, "envelope_posts")
-    quarantined_posts(posts).write.mode("overwrite").parquet(run_folder(spark, "envelope_quarantine"))
+    quarantined_posts(posts).write.mode("overwrite").parquet(
+        quarantine or run_folder(spark, "envelope_quarantine"))
     return envelope_events(posts, ["post_id"]).select("post_id", "idx", "headers", "body")
 
 

@@ -45,13 +45,15 @@ def valid_measures(spark: SparkSession, data_dir: str, *cols: str, unique: bool
     return rows.distinct() if unique else rows
 
 
-def parse_measure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_measure_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed readings; rejected lines are written with their reason.
 
     One pass writes both, partitioned by status; the job returns the typed
-    readings read back.  Rejects hold ``seq``, the line text and ``reason``.
+    readings read back.  Rejects hold ``seq``, the line text and ``reason``;
+    read them with :func:`measure_rejects` from ``out`` (a fresh folder by
+    default).
     """
-    out = run_folder(spark, "parse_measure_lines")
+    out = out or run_folder(spark, "parse_measure_lines")
     typed = typed_measures(read_table(spark, data_dir, "measure_lines")).distinct()
     (typed.withColumn("status", F.when(F.col("valid"), "valid").otherwise("reject"))
      .drop("valid").write.mode("overwrite").partitionBy("status").parquet(out))

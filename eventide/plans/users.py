@@ -26,9 +26,13 @@ def parsed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.where(~F.col("skip") & F.col("valid")).select(*USER_COLUMNS)
 
 
-def load_user_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed user lines; lines that are not JSON objects go to a quarantine with file and line."""
-    out = run_folder(spark, "load_user_json")
+def load_user_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Typed user lines; lines that are not JSON objects go to a quarantine with file and line.
+
+    Both are written to ``out`` (a fresh folder by default); read the
+    quarantine with :func:`user_quarantine`.
+    """
+    out = out or run_folder(spark, "load_user_json")
     typed = parse_user_json(read_table(spark, data_dir, "user_json_lines")).where(~F.col("skip"))
     (typed.withColumn("status", F.when(F.col("valid"), "valid").otherwise("quarantine"))
      .select(*USER_COLUMNS, "value", "status")
@@ -61,3 +65,9 @@ def user_name_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.sql(NAME_PREFIX_FUNCTION)
     return spark.sql("SELECT file_name, line_no, name_prefix(username) AS label FROM {users}",
                      users=parsed_users(spark, data_dir))
+
+
+def user_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Lines that were not JSON objects, written by :func:`load_user_json` under ``path``."""
+    return spark.read.parquet(path).where(F.col("status") == "quarantine").select(
+        "file_name", "line_no", "value")
