@@ -29,6 +29,15 @@ def _cols(names):
     return [F.col(n) for n in names]
 
 
+def _fill(dtype: str) -> Column:
+    """A stand-in value of type ``dtype`` for a null key (told apart by a null flag)."""
+    if dtype == "string":
+        return F.lit("")
+    if dtype == "date":
+        return F.to_date(F.lit("1970-01-01"))
+    return F.lit(0).cast(dtype)
+
+
 def keyed_sequence(df: DataFrame, keys: list[str], seq: str, order: list[str] | None = None,
                    previous: str | None = None, rn: str = "rn", prev_col: str = "previous",
                    width: int = SEGMENT_WIDTH, distinct: bool = False) -> DataFrame:
@@ -36,8 +45,9 @@ def keyed_sequence(df: DataFrame, keys: list[str], seq: str, order: list[str] |
     ``prev_col``, the ``previous`` column of the key's row just before.
 
     Rows are ordered by ``order`` (default ``[seq]``); ``seq`` must be the
-    first ordering column and numeric, as segments are ranges of it.  Key
-    columns must not be null.
+    first ordering column and numeric, as segments are ranges of it.  A null
+    key is a key like any other, and rows with a null ``seq`` come first, as
+    they do in a window ordered by ``seq``.
 
     With ``distinct``, identical rows (redelivered copies) count once.  Copies
     share their key and ``seq``, so they meet in the same segment: the rows are
@@ -46,16 +56,23 @@ def keyed_sequence(df: DataFrame, keys: list[str], seq: str, order: list[str] |
     """
     order = order or [seq]
     seg = "_segment"
-    local_w = Window.partitionBy(*_cols(keys), F.col(seg)).orderBy(*_cols(order))
-    local = df.withColumn(seg, F.floor(F.col(seq) / F.lit(width)))
-    # Stated once up front (keys are never null), so the join adds no filter
-    # of its own to one branch and both branches stay identical.
-    present = F.col(seg).isNotNull()
+    # Keys become never-null columns (a filled value plus a null flag), so the
+    # join back is a plain equi-join on the window's own partitioning and no
+    # row is lost to null comparison.
+    types = dict(df.dtypes)
+    local = df
+    flags = []
     for k in keys:
-        present = present & F.col(k).isNotNull()
-    local = local.where(present)
+        flag = f"_null_{k}"
+        local = local.withColumn(flag, F.col(k).isNull()) \
+            .withColumn(k, F.coalesce(F.col(k), _fill(types[k])))
+        flags.append(flag)
+    all_keys = keys + flags
+    local_w = Window.partitionBy(*_cols(all_keys), F.col(seg)).orderBy(*_cols(order))
+    first_segment = F.lit(-(1 << 62)).cast("bigint")
+    local = local.withColumn(seg, F.coalesce(F.floor(F.col(seq) / F.lit(width)), first_segment))
     if distinct:
-        local = local.repartition(*_cols(keys), F.col(seg)).distinct()
+        local = local.repartition(*_cols(all_keys), F.col(seg)).distinct()
     local = local.withColumn("_local_rn", F.row_number().over(local_w))
     # The summary reads the window's own output, so both branches share one
     # scan and one shuffle (Spark reuses the exchange) and the summary's
@@ -64,22 +81,22 @@ def keyed_sequence(df: DataFrame, keys: list[str], seq: str, order: list[str] |
     if previous:
         local = local.withColumn("_local_prev", F.lag(previous).over(local_w))
         aggs.append(F.max_by(F.col(previous), F.col("_local_rn")).alias("_seg_last"))
-    summary = local.groupBy(*_cols(keys), F.col(seg)).agg(*aggs)
-    seg_w = Window.partitionBy(*_cols(keys)).orderBy(seg)
+    summary = local.groupBy(*_cols(all_keys), F.col(seg)).agg(*aggs)
+    seg_w = Window.partitionBy(*_cols(all_keys)).orderBy(seg)
     carried = [F.coalesce(F.sum("_seg_n").over(seg_w.rowsBetween(Window.unboundedPreceding, -1)),
                           F.lit(0)).alias("_offset")]
     if previous:
         carried.append(F.lag("_seg_last").over(seg_w).alias("_prev_seg_last"))
-    summary = summary.select(*keys, seg, *carried)
-    # A plain equi-join on (keys, segment): the large side is already
-    # partitioned that way by the window, so only the summary moves.
-    joined = local.join(summary, keys + [seg])
+    summary = summary.select(*all_keys, seg, *carried)
+    joined = local.join(summary, all_keys + [seg])
     out = joined.withColumn(rn, F.col("_offset") + F.col("_local_rn"))
     if previous:
         out = out.withColumn(prev_col, F.when(F.col("_local_rn") == 1, F.col("_prev_seg_last"))
                              .otherwise(F.col("_local_prev")))
         out = out.drop("_local_prev", "_prev_seg_last")
-    return out.drop(seg, "_local_rn", "_offset")
+    for k, flag in zip(keys, flags):
+        out = out.withColumn(k, F.when(F.col(flag), F.lit(None).cast(types[k])).otherwise(F.col(k)))
+    return out.drop(seg, "_local_rn", "_offset", *flags)
 
 
 def running_count(df: DataFrame, keys: list[str], seq: str, order: list[str] | None = None,

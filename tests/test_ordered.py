@@ -105,3 +105,14 @@ def test_segments_match_plain_windows(spark, rows, width):
         "seq", F.row_number().over(w).alias("rn"), F.lag("v").over(w).alias("prev")).collect()}
     got = ordered.keyed_sequence(df, ["key"], "seq", previous="v", width=width, prev_col="prev")
     assert {(r.seq, r.rn, r.prev) for r in got.collect()} == want
+
+
+def test_null_keys_and_seq_keep_every_row(spark):
+    rows = [(None, 1, 5), (None, 2, 7), ("", 3, 1), ("a", None, 4), ("a", 5, 2), ("", 6, 9)]
+    df = spark.createDataFrame(rows, "key string, seq bigint, v bigint")
+    got = ordered.keyed_sequence(df, ["key"], "seq", previous="v", width=2)
+    w = Window.partitionBy("key").orderBy("seq")
+    want = {(r.key, r.seq, r.rn, r.prev) for r in df.select(
+        "key", "seq", F.row_number().over(w).alias("rn"), F.lag("v").over(w).alias("prev")).collect()}
+    assert {(r.key, r.seq, r.rn, r.previous) for r in got.collect()} == want
+    assert got.count() == len(rows)
