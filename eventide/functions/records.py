@@ -153,18 +153,20 @@ def parse_user_json(df: DataFrame, value: str = "value") -> DataFrame:
     inferred: each member's JSON type is checked per row.
     """
     text = F.trim(col_of(value))
-    doc = F.try_parse_json(text)
-    kind = F.schema_of_variant(doc)
-    is_object = kind.startswith("OBJECT") & text.rlike("\\}[ \\t\\n\\r]*\\z")
+    # Parse once into its own column; the member checks below read it.
+    parsed = df.withColumn("_text", text).withColumn("_doc", F.try_parse_json("_text"))
+    doc = F.col("_doc")
+    is_object = F.schema_of_variant(doc).startswith("OBJECT") & \
+        F.col("_text").rlike("\\}[ \\t\\n\\r]*\\z")
     name_v = F.variant_get(doc, "$.username", "variant")
     age_v = F.variant_get(doc, "$.age", "variant")
     username = F.when(F.schema_of_variant(name_v) == "STRING",
                       F.try_variant_get(name_v, "$", "string"))
     age = F.when(F.schema_of_variant(age_v).isin(*INTEGER_VARIANTS),
                  F.try_variant_get(age_v, "$", "bigint"))
-    return df.select(
-        "*",
-        (F.length(text) == 0).alias("skip"),
+    return parsed.select(
+        *[F.col(c) for c in df.columns],
+        (F.length("_text") == 0).alias("skip"),
         F.coalesce(is_object, F.lit(False)).alias("valid"),
         username.alias("username"),
         age.alias("age"),
