@@ -8,8 +8,10 @@ folder so that tests and single-machine runs work unchanged.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -97,30 +99,25 @@ def cut_lineage(df):
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
-    Jobs that run pandas functions on executors call this once per session.
-    Clusters usually pass the package with ``--py-files``; when the workers
-    cannot import it yet, the package is zipped into the shared folder and
-    added with ``addPyFile``.
+    Jobs that run Python functions on executors call this once per session.
+    The package is zipped on the driver's machine, and Spark sends the archive
+    to every executor, so the shared folder may be of any storage kind.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
-    if getattr(sc, "_eventide_shipped", False):
+    if hasattr(sc, "_eventide_archive"):
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = f"{run_folder(spark, 'package')}/eventide.zip"
-    if archive.startswith("file:"):
-        archive = archive[len("file:"):]
-    os.makedirs(os.path.dirname(archive), exist_ok=True)
+    package = os.path.dirname(os.path.abspath(__file__))
+    # Executors fetch the archive when they need it, so the folder lives as long as the context.
+    folder = tempfile.TemporaryDirectory(prefix="eventide-")
+    archive = os.path.join(os.path.realpath(folder.name), "eventide.zip")
     with zipfile.ZipFile(archive, "w") as zf:
-        for base, _, files in os.walk(pkg_dir):
+        for base, _, files in os.walk(package):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(archive)
-    sc._eventide_shipped = True
+    sc._eventide_archive = folder
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
