@@ -24,10 +24,10 @@ from eventide.llm.texts import per_text
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Encoded words a task remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 # Words of whole texts that are split before one replay.
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 500_000
 
 
 def load_vocabulary(path: str) -> list[bytes]:

@@ -13,6 +13,9 @@ from eventide.session import run_folder, ship_package
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Texts handed to a Python worker at once; its memory grows with this.
+BATCH_BYTES = "16m"
+
 
 def word_count(text: Column) -> Column:
     """Number of words; null counts as empty."""
@@ -25,8 +28,10 @@ def per_text(spark: SparkSession, setup: Callable[[], Callable[[list], dict]], r
     ``setup()`` runs once per task and returns a function from a list of values
     (null stays ``None``) to a dict with one sequence per field of ``returns``.
     The function counts as non-deterministic so that Spark evaluates it once
-    per row instead of again inside each filter on its result.
+    per row instead of again inside each filter on its result.  The session's
+    Arrow batches are set to ``BATCH_BYTES``, as whole texts are large rows.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     ship_package(spark)
 
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
