@@ -24,7 +24,7 @@ from eventide.llm.texts import per_text
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Encoded words a task remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 
 # Words of whole texts that are split before one replay.
 WORDS_AT_ONCE = 500_000
@@ -43,7 +43,7 @@ class MergeReplay:
     def __init__(self, tokens: list[bytes]):
         ids = {token: i for i, token in enumerate(tokens)}
         self.size = len(tokens)
-        self.first = np.array([ids[bytes([b])] for b in range(256)], np.int64)
+        self.first = np.array([ids[bytes([b])] for b in range(256)], np.int32)
         merges = sorted((ids[token[:cut]] * self.size + ids[token[cut:]], i)
                         for i, token in enumerate(tokens) for cut in range(1, len(token))
                         if token[:cut] in ids and token[cut:] in ids)
@@ -54,7 +54,7 @@ class MergeReplay:
 
     def _made(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair makes; -1 for none, also next to a word's end."""
-        pair = left * self.size + right
+        pair = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.made[at], -1)
 
@@ -65,12 +65,13 @@ class MergeReplay:
         # A stop (-1) before, between and after the words keeps them apart.
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         stops = np.concatenate([[0], np.cumsum(lengths + 1)])
-        word_of = np.repeat(np.arange(len(words) + 1), np.append(lengths + 1, 1))
-        token = np.full(stops[-1] + 1, -1, np.int64)
+        word_of = np.repeat(np.arange(len(words) + 1, dtype=np.int32), np.append(lengths + 1, 1))
+        token = np.full(stops[-1] + 1, -1, np.int32)
         inner = np.ones(len(token), bool)
         inner[stops] = False
         token[inner] = self.first[np.frombuffer(b"".join(words), np.uint8)]
-        before, after = np.arange(-1, len(token) - 1), np.arange(1, len(token) + 1)
+        before = np.arange(-1, len(token) - 1, dtype=np.int32)
+        after = before + np.int32(2)
 
         index: dict[int, list[np.ndarray]] = {}
         queue: list[int] = []
@@ -89,7 +90,7 @@ class MergeReplay:
                     heapq.heappush(queue, rank)
                 index[rank].append(spots)
 
-        note(np.flatnonzero(inner))
+        note(np.flatnonzero(inner).astype(np.int32))
         while queue:
             rank = heapq.heappop(queue)
             spots = np.unique(np.concatenate(index.pop(rank)))
