@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.text import col_of, drop_final_cr
+from eventide.functions.text import col_of, drop_final_cr, parse_one_json
 
 DIGITS = "^[0-9]+\\z"                       # ASCII digits, no sign or space
 SIGNED_DIGITS = "^-?[0-9]+\\z"              # optional leading minus
@@ -154,10 +154,9 @@ def parse_user_json(df: DataFrame, value: str = "value") -> DataFrame:
     """
     text = F.trim(col_of(value))
     # Parse once into its own column; the member checks below read it.
-    parsed = df.withColumn("_text", text).withColumn("_doc", F.try_parse_json("_text"))
+    parsed = df.withColumn("_text", text).withColumn("_doc", parse_one_json(F.col("_text")))
     doc = F.col("_doc")
-    is_object = F.schema_of_variant(doc).startswith("OBJECT") & \
-        F.col("_text").rlike("\\}[ \\t\\n\\r]*\\z")
+    is_object = F.schema_of_variant(doc).startswith("OBJECT")
     name_v = F.variant_get(doc, "$.username", "variant")
     age_v = F.variant_get(doc, "$.age", "variant")
     username = F.when(F.schema_of_variant(name_v) == "STRING",

@@ -73,3 +73,14 @@ def first_code_point(c) -> Column:
 def text_before(c, sep: str) -> Column:
     """Text before the first ``sep``, or the whole value when it has none."""
     return F.substring_index(col_of(c), sep, 1)
+
+
+def parse_one_json(text) -> Column:
+    """``text`` as a VARIANT if it is exactly one JSON document, else null.
+
+    The parser alone stops after the first document.  Text behind it cannot
+    stand both as an array's element and as an object's member.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() \
+        & F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull()
+    return F.when(whole, F.try_parse_json(text))

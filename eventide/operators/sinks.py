@@ -188,13 +188,16 @@ def batch_folder_writer(path: str, fmt: str = "parquet",
     return write
 
 
-def failover_writer(targets: list[tuple[str, int, Callable[[DataFrame, int], None]]]):
+def failover_writer(targets: list[tuple[str, int, Callable[[DataFrame, int], None]]],
+                    record: Callable[[int, str], None] | None = None):
     """A ``foreachBatch`` function trying targets by descending priority.
 
     Each target is ``(name, priority, write)``; ``write(batch, batch_id)``
     must be idempotent per batch id.  The batch goes to the first target whose
     write succeeds; if all fail the last error is raised and the batch is
-    retried from the checkpoint.
+    retried from the checkpoint.  A retry may end in another target than the
+    first attempt, so ``record(batch_id, name)`` is told, after the write, which target
+    holds the batch; readers take each batch from that target alone.
     """
     ranked = sorted(targets, key=lambda t: -t[1])
 
@@ -205,12 +208,15 @@ def failover_writer(targets: list[tuple[str, int, Callable[[DataFrame, int], Non
             for name, _, target in ranked:
                 try:
                     target(batch, batch_id)
-                    return
+                    break
                 except Exception as exc:
                     error = exc
-            raise RuntimeError(f"every target failed for batch {batch_id}") from error
+            else:
+                raise RuntimeError(f"every target failed for batch {batch_id}") from error
         finally:
             batch.unpersist()
+        if record:
+            record(batch_id, name)
     return write
 
 

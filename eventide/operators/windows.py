@@ -84,9 +84,9 @@ def process_groups(df: DataFrame, keys: list[str], order: list[str], fn, schema:
     """
     import pandas as pd
 
-    spark = df.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
-    ordered = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+    # Without a count Spark sizes the partitions from the data.
+    dealt = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    ordered = dealt.sortWithinPartitions(*keys, *order)
 
     def run(batches):
         pending = None
@@ -97,7 +97,9 @@ def process_groups(df: DataFrame, keys: list[str], order: list[str], fn, schema:
                 continue
             # Row positions where a new group starts; the last group may
             # continue in the next batch, so it waits.
-            changed = batch[keys].ne(batch[keys].shift()).any(axis=1).to_numpy()
+            before = batch[keys].shift()
+            changed = (batch[keys].ne(before) & ~(batch[keys].isna() & before.isna())).any(axis=1).to_numpy()
+            changed[0] = True
             starts = changed.nonzero()[0].tolist()
             pending = batch.iloc[starts[-1]:]
             bounds = starts + [starts[-1]]

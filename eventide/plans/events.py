@@ -100,72 +100,80 @@ def rolling_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.files_with_counts(spark, out)
 
 
-def decorated_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def decorated_text_sink(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Stream events to text lines ``START--body--END`` through the exactly-once file sink.
 
-    The job runs twice on the same checkpoint (a restart); the second run
-    finds nothing new, and the read-back holds every line exactly once.
+    A later call with the same ``state`` folder adds the events that landed since.
     """
-    out = run_folder(spark, "decorated_text_sink")
-    for _ in range(2):
-        stream = stream_table(spark, data_dir, "agent_events")
-        lines = stream.select(sinks.decorate(one_line(utf8_text("body"))).alias("value"))
-        run_available(lines.writeStream.format("text").outputMode("append"),
-                      f"{out}/_checkpoint", path=f"{out}/lines")
+    out = state or run_folder(spark, "decorated_text_sink")
+    stream = stream_table(spark, data_dir, "agent_events")
+    lines = stream.select(sinks.decorate(one_line(utf8_text("body"))).alias("value"))
+    run_available(lines.writeStream.format("text").outputMode("append"),
+                  f"{out}/_checkpoint", path=f"{out}/lines")
     return spark.read.text(f"{out}/lines").select(F.col("value").alias("line"))
 
 
 CATALOG_COLUMNS = ["agent", "received_at", "host", "type", "state", "body", "dt"]
 
 
-def events_to_catalog_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Append events to a day-partitioned warehouse table, exactly once across restarts."""
-    out = run_folder(spark, "events_to_catalog_table")
+def events_to_catalog_table(spark: SparkSession, data_dir: str, table: str | None = None,
+                            state: str | None = None) -> DataFrame:
+    """Append events to a day-partitioned warehouse table, each exactly once.
+
+    A later call with the same ``table`` and ``state`` folder adds the events that landed since.
+    """
+    out = state or run_folder(spark, "events_to_catalog_table")
     table = table or f"collected_events_{uuid.uuid4().hex[:12]}"
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {table} (
             agent STRING, received_at TIMESTAMP, host STRING, type STRING, state STRING,
             body STRING, dt DATE)
         USING parquet PARTITIONED BY (dt) LOCATION '{out}/table'""")
-    for _ in range(2):
-        stream = stream_table(spark, data_dir, "agent_events")
-        rows = stream.select(
-            "agent", "received_at",
-            routing.header("headers", "host").alias("host"),
-            routing.header("headers", "type").alias("type"),
-            routing.header("headers", "state").alias("state"),
-            utf8_text("body").alias("body"),
-            F.to_date(F.col("received_at")).alias("dt"))
-        run_available(rows.select(*CATALOG_COLUMNS).writeStream.outputMode("append"),
-                      f"{out}/_checkpoint", table=table)
+    stream = stream_table(spark, data_dir, "agent_events")
+    rows = stream.select(
+        "agent", "received_at",
+        routing.header("headers", "host").alias("host"),
+        routing.header("headers", "type").alias("type"),
+        routing.header("headers", "state").alias("state"),
+        utf8_text("body").alias("body"),
+        F.to_date(F.col("received_at")).alias("dt"))
+    run_available(rows.select(*CATALOG_COLUMNS).writeStream.outputMode("append"),
+                  f"{out}/_checkpoint", table=table)
     return spark.table(table).select("dt", "agent", "received_at", "host", "type", "state", "body")
 
 
 def failover_delivery(spark: SparkSession, data_dir: str,
-                      fail_targets: tuple[str, ...] = ()) -> DataFrame:
+                      fail_targets: tuple[str, ...] = (), state: str | None = None) -> DataFrame:
     """Deliver each micro-batch to k2 (priority 10), falling back to k1 (priority 5).
 
     ``fail_targets`` names targets whose writes fail, to exercise the fallback.
-    Each target keeps one folder per batch id, so a retried batch overwrites
-    its own output; a failed attempt leaves no committed files.
+    Each target keeps one folder per batch id, and a record per batch names the
+    target that holds it, so a retried batch counts once even if its first attempt
+    reached another target.  A later call with the same ``state`` folder delivers what landed since.
     """
-    out = run_folder(spark, "failover_delivery")
+    out = state or run_folder(spark, "failover_delivery")
 
     def target(name: str):
         def write(batch: DataFrame, batch_id: int) -> None:
             if name in fail_targets:
                 raise OSError(f"target {name} is unavailable")
-            batch.write.mode("overwrite").parquet(f"{out}/target={name}/batch_id={batch_id}")
+            batch.write.mode("overwrite").parquet(f"{out}/delivered/target={name}/batch_id={batch_id}")
         return write
 
+    def record(batch_id: int, name: str) -> None:
+        holder = spark.range(1).select(F.lit(name).alias("target"))
+        holder.write.mode("overwrite").parquet(f"{out}/holders/batch_id={batch_id}")
+
     stream = stream_table(spark, data_dir, "agent_events").select(
         "agent", "received_at", utf8_text("body").alias("body"))
     writer = stream.writeStream.foreachBatch(
-        sinks.failover_writer([("k2", 10, target("k2")), ("k1", 5, target("k1"))]))
+        sinks.failover_writer([("k2", 10, target("k2")), ("k1", 5, target("k1"))], record))
     run_available(writer, f"{out}/_checkpoint")
     delivered = spark.read.schema(
         "agent string, received_at timestamp, body string, target string, batch_id bigint")
-    return delivered.parquet(out).select("target", "agent", "received_at", "body")
+    holders = spark.read.schema("target string, batch_id bigint").parquet(f"{out}/holders")
+    return delivered.parquet(f"{out}/delivered").join(holders, ["target", "batch_id"]) \
+        .select("target", "agent", "received_at", "body")
 
 
 def events_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,4 +84,6 @@ JOBS = {
     "per_batch_line_archive": streams.per_batch_line_archive,
     "tail_resume_lines": streams.tail_resume_lines,
     "file_group_ingest": streams.file_group_ingest,
+    "resumable_line_pairs": streams.resumable_line_pairs,
+    "streaming_window_late_rows": streams.streaming_window_late_rows,
 }

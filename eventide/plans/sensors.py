@@ -104,13 +104,13 @@ def range_classify(spark: SparkSession, data_dir: str,
                    observation: Observation | None = None) -> DataFrame:
     """Label each reading normal or abnormal; counters are gathered in the same pass.
 
-    The counters land in ``observation`` (a :class:`pyspark.sql.Observation`)
-    when the returned DataFrame is first evaluated.
+    The counters land in ``observation`` (a :class:`pyspark.sql.Observation`) when the
+    returned DataFrame is first evaluated, or without one under the name
+    ``reading_ranges`` in the metrics that query listeners get.
     """
     m = valid_measures(spark, data_dir, "key", "value")
     labelled = m.select("seq", "key", "value", range_label(F.col("value")).alias("label"))
-    obs = observation or Observation()
-    return labelled.observe(obs, F.count_if(F.col("label") == "normal").alias("normal"),
+    return labelled.observe(observation or "reading_ranges", F.count_if(F.col("label") == "normal").alias("normal"),
                             F.count_if(F.col("label") == "abnormal").alias("abnormal"))
 
 

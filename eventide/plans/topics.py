@@ -29,17 +29,16 @@ def records(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_records").where(F.col("topic").isin(*names))
 
 
-def consume_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_topics(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Consume the two log topics from the earliest offset, decoding keys and values.
 
-    Runs as a stream whose checkpoint tracks consumed input; a second run
-    (a restart) resumes from it and adds nothing already consumed.
+    Runs as a stream whose checkpoint tracks consumed input; a later call with the
+    same ``state`` folder adds the records that landed since.
     """
-    out = run_folder(spark, "consume_topics")
-    for _ in range(2):
-        stream = stream_table(spark, data_dir, "topic_records").where(F.col("topic").isin(*LOG_TOPICS))
-        rows = topics.decoded(stream).select("topic", "partition", "offset", "key", "value", "timestamp")
-        run_available(rows.writeStream.format("parquet"), f"{out}/_checkpoint", path=f"{out}/records")
+    out = state or run_folder(spark, "consume_topics")
+    stream = stream_table(spark, data_dir, "topic_records").where(F.col("topic").isin(*LOG_TOPICS))
+    rows = topics.decoded(stream).select("topic", "partition", "offset", "key", "value", "timestamp")
+    run_available(rows.writeStream.format("parquet"), f"{out}/_checkpoint", path=f"{out}/records")
     return spark.read.parquet(f"{out}/records")
 
 

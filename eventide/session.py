@@ -1,9 +1,8 @@
 """Session settings and the shared working folder.
 
 Jobs that write (sinks, checkpoints, lineage cuts) need a folder every
-executor can reach.  The cluster names it in ``spark.checkpoint.dir``; the
-jobs only read that setting.  A local session with no setting gets a private
-folder so that tests and single-machine runs work unchanged.
+executor can reach.  The setting ``spark.checkpoint.dir`` names it; the jobs
+only read that setting.
 """
 
 from __future__ import annotations
@@ -46,35 +45,21 @@ def build_session(app: str = "eventide", master: str | None = None,
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; all event times are UTC instants."""
+    """Session settings that results depend on: UTC event times, repeated JSON members allowed."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    # JSON objects may repeat a member; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    A local session without the setting gets a fresh private folder, which is
-    then registered as the checkpoint folder.  On a cluster the setting is
-    required, because a machine-local folder is not visible to executors.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder that ``spark.checkpoint.dir`` names, which every job that writes needs."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not _is_local(spark):
         raise RuntimeError(
-            "set spark.checkpoint.dir to a folder on shared storage; "
+            "set spark.checkpoint.dir to a folder that all executors share; "
             "jobs keep checkpoints and sink output there")
-    root = tempfile.mkdtemp(prefix="eventide-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.text import col_of
+from eventide.functions.text import col_of, parse_one_json
 
 
 def parse_envelopes(posts: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``valid`` (the payload is a JSON array) and ``_doc`` (the parsed payload)."""
-    doc = F.try_parse_json(col_of(payload))
+    doc = parse_one_json(col_of(payload))
     is_array = F.coalesce(F.schema_of_variant(doc).startswith("ARRAY"), F.lit(False))
     return posts.withColumn("_doc", doc).withColumn("valid", is_array)
 

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from eventide.session import use_utc
 
-UNFINISHED = "\\.tmp$"
+UNFINISHED = ".tmp"
+
+
+def names_not_ending(suffix: str) -> str:
+    """A file-name pattern for all names but those that end in ``suffix``."""
+    tails = [suffix[i:] for i in range(len(suffix) + 1)]
+    return "{" + ",".join([f"*[^{a[0]}]{b}" for a, b in zip(tails, tails[1:])] + tails[1:-1]) + "}"
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -40,24 +46,23 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.load(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
 
 
-def stream_spool_dir(spark: SparkSession, path: str, ignore: str = UNFINISHED,
+def stream_spool_dir(spark: SparkSession, path: str, unfinished: str = UNFINISHED,
                      archive_dir: str | None = None) -> DataFrame:
     """Lines of finished files in a landing folder, each file read once.
 
-    Files whose name matches ``ignore`` (by default ``*.tmp``, still being
-    written) are skipped.  With ``archive_dir`` the source moves each file
+    Files whose name ends in ``unfinished`` are still being written: they are not even
+    listed, and are read once they have their final name.  With ``archive_dir`` the source moves each file
     there after its batch commits, so the landing folder only holds new work.
     Adds ``file_name`` (full path) and ``base_name``.
     """
     use_utc(spark)
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("pathGlobFilter", names_not_ending(unfinished))
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     lines = reader.load(path)
     name = F.col("_metadata.file_name")
-    return (lines.where(~name.rlike(ignore))
-            .select(F.col("_metadata.file_path").alias("file_name"), name.alias("base_name"),
-                    F.col("value").alias("body")))
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), name.alias("base_name"),
+                        F.col("value").alias("body"))
 
 
 def stream_file_groups(spark: SparkSession, groups: dict[str, tuple[str, str, dict[str, str]]]) -> DataFrame:

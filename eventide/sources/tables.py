@@ -1,4 +1,4 @@
-"""Named input tables stored as one Parquet file each under a data folder."""
+"""Named input tables stored as Parquet, each a file or a folder of files."""
 
 from __future__ import annotations
 
@@ -25,14 +25,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream: each new file is new input.
 
-    The table folder may hold other tables, so only this table's file is
-    picked up.  With more files landing under the same name pattern, each
+    The table may be one file or a folder of part files that keeps growing; each
     micro-batch takes at most ``max_files_per_trigger`` of them.
     """
     use_utc(spark)
-    reader = (spark.readStream.format("parquet")
-              .schema(table_schema(spark, data_dir, name))
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.format("parquet").schema(table_schema(spark, data_dir, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(data_dir)
+    # A stream's path must be a folder or a pattern; the pattern also matches a single file.
+    return reader.load(f"{data_dir.rstrip('/')}/{name}[.]parquet")

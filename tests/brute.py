@@ -6,19 +6,12 @@ import json
 from collections import Counter
 
 
-def _no_duplicate_keys(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def envelope_events(posts):
     """posts: iterable of (post_id, payload) -> Counter of (post_id, idx, headers, body)."""
     out = Counter()
     for post_id, payload in posts:
         try:
-            doc = json.loads(payload, object_pairs_hook=_no_duplicate_keys)
+            doc = json.loads(payload)
         except (ValueError, TypeError):
             continue
         if not isinstance(doc, list):

@@ -63,7 +63,7 @@ def test_user_json_types(spark):
     assert [(r.valid, r.username, r.age) for r in got if not r.skip] == [
         (True, "a", 33), (True, " b ", None), (True, "c", None), (True, "d", None),
         (True, None, -4), (False, None, None), (False, None, None), (True, None, 1),
-        (False, "g", 1)]
+        (False, None, None)]
     assert got[8].skip
 
 
