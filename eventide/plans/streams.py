@@ -115,10 +115,16 @@ def per_batch_line_archive(spark: SparkSession, data_dir: str, state: str | None
 def tail_resume_lines(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Lines of growing files past each file's saved byte position; positions persist.
 
-    A later call with the same ``state`` folder resumes from the saved positions.
+    A later call with the same ``state`` folder reads only what landed since and resumes from
+    the saved positions, so the lines of a file must land in the order of their positions.
     """
     state = state or run_folder(spark, "tail_resume_lines")
-    tail.tail_once(spark, read_table(spark, data_dir, "action_log"), state)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        tail.tail_once(batch.sparkSession, batch, state)
+
+    run_available(stream_table(spark, data_dir, "action_log").writeStream.foreachBatch(emit),
+                  f"{state}/_checkpoint")
     return tail.emitted_lines(spark, state).select("file_name", "pos", "body")
 
 

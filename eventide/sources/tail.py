@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.joins import checked_broadcast
 from eventide.session import path_exists
 
 
@@ -38,14 +37,12 @@ def tail_once(spark: SparkSession, lines: DataFrame, state_dir: str) -> int:
     """Emit lines past the saved positions and save new positions; returns the run number."""
     last, positions = _last_run(spark, state_dir)
     run = last + 1
-    lines = lines.select("file_name", "byte_pos", "value").distinct()
+    fresh = lines.select("file_name", "byte_pos", "value")
     if positions is not None:
-        fresh = (lines.join(checked_broadcast(positions), "file_name", "left")
+        fresh = (fresh.join(positions, "file_name", "left")
                  .where(F.col("pos").isNull() | (F.col("byte_pos") >= F.col("pos")))
                  .drop("pos"))
-    else:
-        fresh = lines
-    emitted = fresh.select("file_name", F.col("byte_pos").alias("pos"), F.col("value").alias("body"))
+    emitted = fresh.distinct().select("file_name", F.col("byte_pos").alias("pos"), F.col("value").alias("body"))
     emitted.write.mode("overwrite").parquet(f"{state_dir}/lines/run={run}")
     done = spark.read.parquet(f"{state_dir}/lines/run={run}")
     ends = done.groupBy("file_name").agg(
