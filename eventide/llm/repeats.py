@@ -93,9 +93,11 @@ def remove_repeats(docs: DataFrame, doc_id: str, text: str, least_words: int = W
     units = store(source.select("doc_id", cut("text").alias("r"))
                   .select("doc_id", F.inline(F.arrays_zip("r.start", "r.end", "r.high", "r.low")))
                   .toDF("doc_id", "start", "end", "high", "low"), "passage_digests")
-    repeated = (units.groupBy("high", "low")
-                .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-                .where("n > 1").drop("n"))
+    # Stored, so that the join below reads plain rows on both sides and Spark can split a
+    # passage that very many documents share.
+    repeated = store(units.groupBy("high", "low")
+                     .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
+                     .where("n > 1").drop("n"), "repeated_passages")
     here = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.start") == F.col("start"))
     spans = (units.join(repeated, ["high", "low"])
              .select("doc_id", "start", "end", here.alias("here"), F.col("first.doc_id").alias("first_id"))
