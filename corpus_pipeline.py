@@ -25,9 +25,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group with the same text."""
+    """One document of each group with the same text; rows repeated with their id stay once."""
     copies = exact_copies.exact_copies(docs, "doc_id", "text")
-    return drop_documents(docs, "doc_id", copies.where(~F.col("kept")))
+    return drop_documents(docs, "doc_id", copies.where(~F.col("kept"))).dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

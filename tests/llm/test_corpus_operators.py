@@ -253,6 +253,7 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs):
     import corpus_pipeline
 
     table = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en"))
+    table = table.unionByName(table.where("doc_id < 9"))  # rows delivered twice
     kept = {}
     for name, stage in corpus_pipeline.STAGES:
         table = stage(spark, table, "").cache()
@@ -261,4 +262,5 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs):
             assert table.columns == docs.columns
     languages, exact, near, mixed, encoded = kept.values()
     assert set(range(40)) <= set(languages) and len(exact) < len(languages) and len(set(near)) == len(near)
+    assert len(set(exact)) == len(exact)
     assert set(mixed) <= set(near) and sorted(encoded) == sorted(mixed)
