@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 CLICK, ORDER, PAY = 0, 1, 2
 
 
-def category_contributions(actions: DataFrame) -> DataFrame:
-    """One ``(category, kind)`` row per counted action part.
+def category_contributions(actions: DataFrame, *keep: str) -> DataFrame:
+    """One ``(category, kind)`` row per counted action part, after the columns ``keep``.
 
     A click contributes its clicked category, and every id in the ordered or
     paid category lists contributes one order or one payment.
@@ -28,13 +28,17 @@ def category_contributions(actions: DataFrame) -> DataFrame:
     parts = F.concat(F.coalesce(click, F.array().cast("array<struct<category:bigint,kind:int>>")),
                      tagged(F.col("order_categories"), ORDER),
                      tagged(F.col("pay_categories"), PAY))
-    return actions.select(F.inline(parts))
+    return actions.select(*keep, F.inline(parts))
 
 
 def category_action_counts(actions: DataFrame) -> DataFrame:
     """Clicks, orders and payments per category in one grouped pass."""
-    return (category_contributions(actions)
-            .groupBy("category")
+    return count_kinds(category_contributions(actions))
+
+
+def count_kinds(parts: DataFrame) -> DataFrame:
+    """Clicks, orders and payments per category from :func:`category_contributions`."""
+    return (parts.groupBy("category")
             .agg(F.count_if(F.col("kind") == CLICK).alias("clicks"),
                  F.count_if(F.col("kind") == ORDER).alias("orders"),
                  F.count_if(F.col("kind") == PAY).alias("pays")))

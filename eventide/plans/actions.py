@@ -8,11 +8,12 @@ the key plus the few parsed columns a job needs cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.records import action_category_field, parse_action_line
-from eventide.operators.aggregate import category_action_counts, category_clicks
+from eventide.operators.aggregate import (CLICK, category_action_counts, category_clicks,
+                                         category_contributions, count_kinds)
 from eventide.operators.ordered import keyed_sequence
 from eventide.operators.ranking import top_k, top_k_per_group
 from eventide.session import run_folder
@@ -50,9 +51,13 @@ def category_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_category_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hottest categories: clicks, then orders, then payments, all descending."""
-    counts = category_action_counts_job(spark, data_dir)
+    return hottest(category_action_counts_job(spark, data_dir))
+
+
+def hottest(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The first ``k`` of ``counts`` by clicks, orders and payments, ties to the smaller category."""
     order = [F.desc("clicks"), F.desc("orders"), F.desc("pays"), F.asc("category")]
-    return top_k(counts, order, 10).select("rank", "category", "clicks", "orders", "pays")
+    return top_k(counts, order, k).select("rank", "category", "clicks", "orders", "pays")
 
 
 def click_action_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +103,13 @@ def hot_category_top_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the ten hottest categories, the ten sessions with the most clicks on it.
 
     Ties go to the smaller session id.  The ten categories are a bounded
-    list, so they are broadcast to filter the clicks.
+    list, so they are broadcast to filter the clicks.  Ranking and clicks
+    read the same parts of the same lines, so Spark parses and shuffles them once.
     """
-    top = hot_category_top10(spark, data_dir).select(
-        F.col("rank").alias("category_rank"), "category")
-    clicks = valid_actions(read_table(spark, data_dir, "action_log"),
-                           ["session_id", "click_category"]).where(F.col("click_category").isNotNull())
-    per_session = (clicks.join(F.broadcast(top), clicks.click_category == top.category)
+    actions = valid_actions(read_table(spark, data_dir, "action_log"), ["session_id", *COUNT_INPUT])
+    parts = category_contributions(actions, "session_id")
+    top = hottest(count_kinds(parts)).select(F.col("rank").alias("category_rank"), "category")
+    per_session = (parts.where(F.col("kind") == CLICK).join(F.broadcast(top), "category")
                    .groupBy("category_rank", "category", "session_id")
                    .agg(F.count(F.lit(1)).alias("clicks")))
     ranked = top_k_per_group(per_session, ["category"], [F.desc("clicks"), F.asc("session_id")], 10,
@@ -126,10 +131,16 @@ def page_jump_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = actions.withColumn("_us", F.unix_micros("event_time"))
     steps = keyed_sequence(timed, ["session_id"], "_us", order=["_us", "file_name", "byte_pos"],
                            previous="page_id", prev_col="from_page", width=3_600_000_000)
-    visits = actions.groupBy(F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("visits"))
-    jumps = (steps.where(F.col("from_page").isNotNull())
-             .groupBy("from_page", F.col("page_id").alias("to_page"))
-             .agg(F.count(F.lit(1)).alias("jumps")))
-    return (jumps.join(visits, "from_page")
+    pairs = steps.groupBy("from_page", "page_id").agg(F.count(F.lit(1)).alias("n"))
+    # Each pair is a jump from its first page and so many visits to its second.
+    none = F.lit(None).cast("bigint")
+    parts = pairs.select(F.inline(F.array(
+        F.struct("from_page", F.col("page_id").alias("to_page"), F.col("n").alias("jumps"), none.alias("seen")),
+        F.struct(F.col("page_id").alias("from_page"), none.alias("to_page"), none.alias("jumps"),
+                 F.col("n").alias("seen")))))
+    totals = parts.groupBy("from_page", "to_page").agg(F.sum("jumps").alias("jumps"), F.sum("seen").alias("seen"))
+    visits = F.sum("seen").over(Window.partitionBy("from_page"))
+    return (totals.withColumn("visits", visits)
+            .where(F.col("from_page").isNotNull() & F.col("to_page").isNotNull())
             .select("from_page", "to_page", "jumps", "visits",
                     (F.col("jumps") / F.col("visits")).alias("rate")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,3 +66,24 @@ def envelope_state_routing(spark: SparkSession, data_dir: str) -> DataFrame:
                        routing.route_multiplex(state, STATE_CHANNELS, "c1").alias("channel"), "body")
     routing.deliver_by_route(routed, out, route="channel")
     return spark.read.parquet(out).select("post_id", "idx", "state", "channel", "body")
+
+
+def host_traffic_by_hour(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Events per host and UTC hour from agents, posted envelopes and syslog, side by side.
+
+    Events without a host form a group of their own.  Posts that are not JSON
+    arrays are written to ``quarantine`` (a fresh folder by default).
+    """
+    posts = read_table(spark, data_dir, "envelope_posts")
+    quarantined_posts(posts).write.mode("overwrite").parquet(
+        quarantine or run_folder(spark, "host_traffic_quarantine"))
+    host = routing.header("headers", "host").alias("host")
+    feeds = {
+        "agent": read_table(spark, data_dir, "agent_events").select(host, F.col("received_at").alias("ts")),
+        "http": envelope_events(posts, ["received_at"]).select(host, F.col("received_at").alias("ts")),
+        "syslog": read_table(spark, data_dir, "syslog_lines").select(
+            F.col("sender").alias("host"), F.col("recv_ts").alias("ts")),
+    }
+    events = reduce(DataFrame.unionByName, [feed.withColumn("feed", F.lit(name)) for name, feed in feeds.items()])
+    return events.groupBy("host", F.date_trunc("hour", "ts").alias("hour")) \
+        .agg(*[F.count_if(F.col("feed") == name).alias(name) for name in feeds])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventide.plans import (actions, collectors, events, lines, profiles, sensors, streams,
+from eventide.plans import (actions, collectors, events, lines, profiles, sensors, shoppers, streams,
                             topics, users)
 
 JOBS = {
@@ -13,6 +13,13 @@ JOBS = {
     "parse_action_lines": actions.parse_action_lines,
     "hot_category_top_sessions": actions.hot_category_top_sessions,
     "page_jump_conversion": actions.page_jump_conversion,
+    "area_top_products": shoppers.area_top_products,
+    "related_products": shoppers.related_products,
+    "category_purchase_funnel": shoppers.category_purchase_funnel,
+    "daily_user_retention": shoppers.daily_user_retention,
+    "user_activity_totals": shoppers.user_activity_totals,
+    "sensor_incidents": sensors.sensor_incidents,
+    "host_traffic_by_hour": collectors.host_traffic_by_hour,
     "parse_measure_lines": sensors.parse_measure_lines,
     "compare_previous": sensors.compare_previous,
     "emit_on_rise": sensors.emit_on_rise,
