@@ -40,10 +40,14 @@ def _fill(dtype: str) -> Column:
 
 def keyed_sequence(df: DataFrame, keys: list[str], seq: str, order: list[str] | None = None,
                    previous: str | None = None, rn: str = "rn", prev_col: str = "previous",
-                   width: int = SEGMENT_WIDTH, distinct: bool = False) -> DataFrame:
+                   width: int = SEGMENT_WIDTH, distinct: bool = False,
+                   count_before: str | None = None) -> DataFrame:
     """Add ``rn``, each row's 1-based position within its key, and optionally
     ``prev_col``, the ``previous`` column of the key's row just before.
 
+    ``count_before`` names a boolean column; ``n_before`` then holds how many
+    earlier rows of the key have it true.
+
     Rows are ordered by ``order`` (default ``[seq]``); ``seq`` must be the
     first ordering column and numeric, as segments are ranges of it.  A null
     key is a key like any other, and rows with a null ``seq`` come first, as
@@ -81,12 +85,18 @@ def keyed_sequence(df: DataFrame, keys: list[str], seq: str, order: list[str] |
     if previous:
         local = local.withColumn("_local_prev", F.lag(previous).over(local_w))
         aggs.append(F.max_by(F.col(previous), F.col("_local_rn")).alias("_seg_last"))
+    earlier = Window.unboundedPreceding, -1
+    if count_before:
+        hit = F.col(count_before).cast("bigint")
+        local = local.withColumn("_local_before", F.coalesce(F.sum(hit).over(local_w.rowsBetween(*earlier)), F.lit(0)))
+        aggs.append(F.coalesce(F.sum(hit), F.lit(0)).alias("_seg_hits"))
     summary = local.groupBy(*_cols(all_keys), F.col(seg)).agg(*aggs)
     seg_w = Window.partitionBy(*_cols(all_keys)).orderBy(seg)
-    carried = [F.coalesce(F.sum("_seg_n").over(seg_w.rowsBetween(Window.unboundedPreceding, -1)),
-                          F.lit(0)).alias("_offset")]
+    carried = [F.coalesce(F.sum("_seg_n").over(seg_w.rowsBetween(*earlier)), F.lit(0)).alias("_offset")]
     if previous:
         carried.append(F.lag("_seg_last").over(seg_w).alias("_prev_seg_last"))
+    if count_before:
+        carried.append(F.coalesce(F.sum("_seg_hits").over(seg_w.rowsBetween(*earlier)), F.lit(0)).alias("_hits_offset"))
     summary = summary.select(*all_keys, seg, *carried)
     joined = local.join(summary, all_keys + [seg])
     out = joined.withColumn(rn, F.col("_offset") + F.col("_local_rn"))
@@ -94,6 +104,9 @@ def keyed_sequence(df: DataFrame, keys: list[str], seq: str, order: list[str] |
         out = out.withColumn(prev_col, F.when(F.col("_local_rn") == 1, F.col("_prev_seg_last"))
                              .otherwise(F.col("_local_prev")))
         out = out.drop("_local_prev", "_prev_seg_last")
+    if count_before:
+        out = out.withColumn("n_before", F.col("_hits_offset") + F.col("_local_before")) \
+            .drop("_hits_offset", "_local_before")
     for k, flag in zip(keys, flags):
         out = out.withColumn(k, F.when(F.col(flag), F.lit(None).cast(types[k])).otherwise(F.col(k)))
     return out.drop(seg, "_local_rn", "_offset", *flags)
@@ -123,29 +136,44 @@ def count_window_tumbling(df: DataFrame, keys: list[str], seq: str, value: str,
     """Per key, the row with the largest ``value`` in each full group of ``size``
     consecutive rows (smallest ``seq`` on ties).  A partial last group emits nothing."""
     numbered = keyed_sequence(df, keys, seq, width=width, distinct=distinct)
+    return full_groups(numbered.withColumn("fresh", F.lit(True)), keys, seq, value, carry, size)
+
+
+def full_groups(numbered: DataFrame, keys: list[str], seq: str, value: str, carry: list[str],
+                size: int = 3) -> DataFrame:
+    """The best row of each full group of ``size`` rows numbered by ``rn``.
+
+    Groups whose last row is not ``fresh`` were given out before and are left out.
+    """
     grouped = (numbered.withColumn("grp", F.floor((F.col("rn") - 1) / size).cast("bigint"))
                .groupBy(*keys, "grp")
-               .agg(F.count(F.lit(1)).alias("_n"),
+               .agg(F.count(F.lit(1)).alias("_n"), F.max_by("fresh", "rn").alias("_fresh"),
                     _best(carry, F.struct(F.col(value), -F.col(seq))).alias("_best")))
-    return grouped.where(F.col("_n") == size).select(*keys, "grp", "_best.*")
+    return grouped.where((F.col("_n") == size) & F.col("_fresh")).select(*keys, "grp", "_best.*")
 
 
 def count_window_sliding(df: DataFrame, keys: list[str], seq: str, value: str,
                          carry: list[str], size: int = 3, slide: int = 2,
                          width: int = SEGMENT_WIDTH, distinct: bool = False) -> DataFrame:
-    """Per key, at every ``slide``-th row r, the best of rows ``max(1, r-size+1)..r``.
+    """Per key, at every ``slide``-th row r, the best of rows ``max(1, r-size+1)..r``."""
+    numbered = keyed_sequence(df, keys, seq, width=width, distinct=distinct)
+    return sliding_groups(numbered.withColumn("fresh", F.lit(True)), keys, seq, value, carry, size, slide)
+
+
+def sliding_groups(numbered: DataFrame, keys: list[str], seq: str, value: str, carry: list[str],
+                   size: int = 3, slide: int = 2) -> DataFrame:
+    """The best of the last ``size`` rows at every ``slide``-th row numbered by ``rn``.
 
     Each row is copied to the (at most ``size``) firings that see it; a firing
-    at r counts only if row r exists.
+    at r counts only if row r exists and is ``fresh``.
     """
-    numbered = keyed_sequence(df, keys, seq, width=width, distinct=distinct)
     firings = F.filter(F.sequence(F.col("rn"), F.col("rn") + size - 1),
                        lambda f: f % slide == 0)
     exploded = numbered.withColumn("_fire", F.explode(firings))
     grouped = (exploded.groupBy(*keys, "_fire")
-               .agg(F.max("rn").alias("_last"),
+               .agg(F.max("rn").alias("_last"), F.max_by("fresh", "rn").alias("_fresh"),
                     _best(carry, F.struct(F.col(value), -F.col(seq))).alias("_best")))
-    return (grouped.where(F.col("_last") == F.col("_fire"))
+    return (grouped.where((F.col("_last") == F.col("_fire")) & F.col("_fresh"))
             .select(*keys, F.col("_fire").alias("rn"), "_best.*"))
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import (code_points, is_blank, space_tokens, utf8_text,
                                      whitespace_tokens)
-from eventide.operators import ordered, windows
+from eventide.operators import windows
 from eventide.operators.ranking import rank_rows
 from eventide.operators.sinks import read_keyed, write_keyed_batch
 from eventide.session import run_folder
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.carried import run_keyed
+from eventide.streaming.runner import dedupe_stream
 
 HOT_SOURCE = "edge-hot.collect.example"
 
@@ -52,19 +54,31 @@ def interval_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("window_start", "window_end", "word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def running_char_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every character, how often that code point occurred up to and including it."""
-    raw = read_table(spark, data_dir, "line_stream")
-    chars = raw.select("seq", F.posexplode(code_points("value")).alias("pos", "ch"))
-    return ordered.running_count(chars, ["ch"], "seq", ["seq", "pos"], distinct=True) \
-        .select("seq", F.col("pos").cast("int").alias("pos"), "ch", "running_n")
+def running_char_count(spark: SparkSession, data_dir: str, state: str | None = None,
+                       dedupe_delay: str | None = None) -> DataFrame:
+    """For every character, how often that code point occurred up to and including it.
 
+    A later call with the same ``state`` folder counts on over the lines that landed since.
+    """
+    lines = stream_table(spark, data_dir, "line_stream").select("seq", "arrived_at", "value")
+    chars = dedupe_stream(lines, ["seq"], "arrived_at", dedupe_delay) \
+        .select("seq", F.posexplode(code_points("value")).alias("pos", "ch"))
+    counted = run_keyed(chars, state or run_folder(spark, "running_char_count"), ["ch"], "seq",
+                        lambda rows: rows.where("fresh"), order=["seq", "pos"])
+    return counted.select("seq", F.col("pos").cast("int").alias("pos"), "ch", F.col("rn").alias("running_n"))
 
-def running_sum_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every line, how many equal lines arrived up to and including it."""
-    raw = read_table(spark, data_dir, "line_stream").select("seq", "value")
-    return ordered.running_count(raw, ["value"], "seq", distinct=True) \
-        .select("seq", "value", "running_n")
+
+def running_sum_per_line(spark: SparkSession, data_dir: str, state: str | None = None,
+                         dedupe_delay: str | None = None) -> DataFrame:
+    """For every line, how many equal lines arrived up to and including it.
+
+    A later call with the same ``state`` folder counts on over the lines that landed since.
+    """
+    lines = stream_table(spark, data_dir, "line_stream").select("seq", "arrived_at", "value")
+    unique = dedupe_stream(lines, ["seq"], "arrived_at", dedupe_delay).select("seq", "value")
+    counted = run_keyed(unique, state or run_folder(spark, "running_sum_per_line"), ["value"], "seq",
+                        lambda rows: rows.where("fresh"))
+    return counted.select("seq", "value", F.col("rn").alias("running_n"))
 
 
 def sliding_line_count(spark: SparkSession, data_dir: str) -> DataFrame:

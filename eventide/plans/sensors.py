@@ -16,11 +16,15 @@ from eventide.functions.records import parse_measure
 from eventide.operators import ordered, windows
 from eventide.operators.aggregate import range_counts, range_label
 from eventide.session import run_folder, ship_package
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.carried import run_keyed
+from eventide.streaming.runner import dedupe_stream
 
 READING = ["seq", "event_ts", "arrived_at", "key", "value", "payload"]
 BEST = ["seq", "value", "payload"]
 WINDOWED = ["key", "event_ts", "value", "payload"]
+# A sensor's readings are put in order ten minutes at a time, so a busy one is spread over tasks.
+INCIDENT_SEGMENT_US = 600_000_000
 
 
 def typed_measures(lines: DataFrame) -> DataFrame:
@@ -65,38 +69,65 @@ def measure_rejects(spark: SparkSession, path: str) -> DataFrame:
             .select("seq", F.col("line").alias("value"), "reason"))
 
 
-def compare_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_readings(spark: SparkSession, data_dir: str, job: str, result, state: str | None,
+                   dedupe_delay: str | None, **carried_on) -> DataFrame:
+    """``result`` over each sensor's readings in ``seq`` order, continued from the last call.
+
+    ``state`` is the folder that calls share (a fresh one by default).  A
+    redelivered reading counts once; ``dedupe_delay`` bounds how long its
+    ``seq`` is remembered, by a watermark on the arrival time.
+    """
+    readings = typed_measures(stream_table(spark, data_dir, "measure_lines")).where("valid") \
+        .select("seq", "event_ts", "arrived_at", "key", "value", "payload")
+    unique = dedupe_stream(readings, ["seq"], "arrived_at", dedupe_delay)
+    return run_keyed(unique, state or run_folder(spark, job), ["key"], "seq", result, **carried_on)
+
+
+def with_rise(rows: DataFrame) -> DataFrame:
+    """New readings with their sensor's previous one and whether they are higher."""
+    return rows.where("fresh").select("key", "seq", "value", "payload", "previous",
+                                      (F.col("value") > F.col("previous")).alias("rose"))
+
+
+def compare_previous(spark: SparkSession, data_dir: str, state: str | None = None,
+                     dedupe_delay: str | None = None) -> DataFrame:
     """Each reading with its sensor's previous reading and whether it rose."""
-    m = valid_measures(spark, data_dir, "key", "value", unique=False)
-    return ordered.compare_previous(m, ["key"], "seq", "value", distinct=True) \
+    return keyed_readings(spark, data_dir, "compare_previous", lambda rows: with_rise(rows).drop("payload"),
+                          state, dedupe_delay, previous="value") \
         .select("key", "seq", "value", "previous", "rose")
 
 
-def emit_on_rise(spark: SparkSession, data_dir: str) -> DataFrame:
+def emit_on_rise(spark: SparkSession, data_dir: str, state: str | None = None,
+                 dedupe_delay: str | None = None) -> DataFrame:
     """Only readings strictly higher than the sensor's previous reading."""
-    m = valid_measures(spark, data_dir, "key", "value", "payload", unique=False)
-    return (ordered.compare_previous(m, ["key"], "seq", "value", distinct=True).where("rose")
-            .select("key", "seq", "value", "payload", "previous"))
+    return keyed_readings(spark, data_dir, "emit_on_rise", lambda rows: with_rise(rows).where("rose"),
+                          state, dedupe_delay, previous="value") \
+        .select("key", "seq", "value", "payload", "previous")
 
 
-def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's first reading by seq."""
-    m = valid_measures(spark, data_dir, "key", "value", "payload", "event_ts", unique=False)
-    return ordered.first_per_key(m, ["key"], "seq", ["seq", "value", "payload", "event_ts"])
+def first_per_key(spark: SparkSession, data_dir: str, state: str | None = None,
+                  dedupe_delay: str | None = None) -> DataFrame:
+    """Each sensor's first reading by seq, and nothing for its later ones."""
+    return keyed_readings(spark, data_dir, "first_per_key", lambda rows: rows.where("fresh AND rn = 1"),
+                          state, dedupe_delay) \
+        .select("key", "seq", "value", "payload", "event_ts")
 
 
-def count_window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_window_tumbling(spark: SparkSession, data_dir: str, state: str | None = None,
+                          dedupe_delay: str | None = None) -> DataFrame:
     """Largest reading of each full group of 3 consecutive readings per sensor."""
-    m = valid_measures(spark, data_dir, "key", "value", "payload", unique=False)
-    return ordered.count_window_tumbling(m, ["key"], "seq", "value", BEST, size=3, distinct=True) \
+    return keyed_readings(spark, data_dir, "count_window_tumbling",
+                          lambda rows: ordered.full_groups(rows, ["key"], "seq", "value", BEST, size=3),
+                          state, dedupe_delay, columns=BEST, size=3) \
         .select("key", "grp", "seq", "value", "payload")
 
 
-def count_window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_window_sliding(spark: SparkSession, data_dir: str, state: str | None = None,
+                         dedupe_delay: str | None = None) -> DataFrame:
     """On every 2nd reading per sensor, the largest of the last 3."""
-    m = valid_measures(spark, data_dir, "key", "value", "payload", unique=False)
-    return ordered.count_window_sliding(m, ["key"], "seq", "value", BEST, size=3, slide=2,
-                                        distinct=True) \
+    return keyed_readings(spark, data_dir, "count_window_sliding",
+                          lambda rows: ordered.sliding_groups(rows, ["key"], "seq", "value", BEST, size=3, slide=2),
+                          state, dedupe_delay, columns=BEST, size=3) \
         .select("key", "rn", "seq", "value", "payload")
 
 
@@ -212,3 +243,29 @@ def abnormal_readings_per_window(spark: SparkSession, data_dir: str) -> DataFram
                                F.count_if(label == "abnormal").alias("abnormal"))
             .where(F.col("abnormal") > 0)
             .select("key", "window_start", "window_end", "n", "abnormal"))
+
+
+def sensor_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken run of a sensor's abnormal readings as one incident, with its recovery time.
+
+    Readings are ordered by event time, then ``seq``.  The normal readings
+    before a reading number its run, and the next normal reading has the same
+    number, so one grouped pass finds both an incident and the reading that ends it.
+    """
+    m = valid_measures(spark, data_dir, "key", "event_ts", "value", unique=False)
+    timed = m.withColumn("us", F.unix_micros("event_ts")) \
+        .withColumn("normal", range_label(F.col("value")) == "normal")
+    runs = ordered.keyed_sequence(timed, ["key"], "us", order=["us", "seq"], width=INCIDENT_SEGMENT_US,
+                                  distinct=True, count_before="normal")
+    abnormal = ~F.col("normal")
+
+    def of_incident(column: str):
+        return F.when(abnormal, F.col(column))
+
+    return (runs.groupBy("key", "n_before")
+            .agg(F.min_by("seq", F.when(abnormal, F.struct("us", "seq"))).alias("first_seq"),
+                 F.min(of_incident("event_ts")).alias("start_ts"), F.max(of_incident("event_ts")).alias("end_ts"),
+                 F.count_if(abnormal).alias("n"), F.min(of_incident("value")).alias("lowest"),
+                 F.max(of_incident("value")).alias("highest"),
+                 F.max(F.when(F.col("normal"), F.col("event_ts"))).alias("recovered_at"))
+            .where(F.col("n") > 0).drop("n_before"))

@@ -11,14 +11,18 @@ import pytest
 from brute import envelope_events as brute_events
 from eventide.functions.records import parse_user_json
 from eventide.operators import sinks, windows
-from eventide.plans import events, streams, topics
+from eventide.plans import collectors, events, lines, sensors, shoppers, streams, topics
 from eventide.session import run_folder, shared_root
 from eventide.sources import envelopes, files
 from eventide.streaming.runner import run_available
 
 GROWING = {
-    "line_stream": [streams.cumulative_word_count, streams.per_batch_line_archive, streams.resumable_line_pairs],
-    "action_log": [streams.streaming_category_counts, streams.spool_dir_ingest, streams.tail_resume_lines],
+    "line_stream": [streams.cumulative_word_count, streams.per_batch_line_archive, streams.resumable_line_pairs,
+                    lines.running_sum_per_line, lines.running_char_count],
+    "measure_lines": [sensors.compare_previous, sensors.emit_on_rise, sensors.first_per_key,
+                      sensors.count_window_tumbling, sensors.count_window_sliding],
+    "action_log": [streams.streaming_category_counts, streams.spool_dir_ingest, streams.tail_resume_lines,
+                   shoppers.user_activity_totals],
     "agent_events": [events.decorated_text_sink, events.failover_delivery],
     "topic_records": [topics.consume_topics],
 }
@@ -35,7 +39,8 @@ def bag(df):
 @pytest.mark.parametrize("table, job", [(t, job) for t, jobs in GROWING.items() for job in jobs],
                          ids=lambda x: getattr(x, "__name__", x))
 def test_second_call_takes_in_what_landed_since(spark, small_dir, tmp_path, table, job):
-    order = {"action_log": ["byte_pos"], "topic_records": ["offset"]}.get(table, [])
+    order = {"action_log": ["byte_pos"], "topic_records": ["offset"], "line_stream": ["seq"],
+             "measure_lines": ["seq"]}.get(table, [])
     rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
     parts = rows.repartitionByRange(3, *order) if order else rows.repartition(3)
     parts.write.parquet(str(tmp_path / "all"))
@@ -97,6 +102,25 @@ def test_envelopes_are_exactly_one_array(spark):
     assert {r.post_id for r in envelopes.quarantined_posts(table).collect()} == {1, 2, 4, 6, 7, 8}
 
 
+def test_host_traffic_counts_each_intake(spark, small_dir):
+    def read(name, *columns):
+        return spark.read.parquet(f"{small_dir}/{name}.parquet").select(*columns).collect()
+
+    def hour(t):
+        return t.replace(minute=0, second=0, microsecond=0)
+
+    want = Counter((dict(r.headers).get("host"), hour(r.received_at), 0)
+                   for r in read("agent_events", "headers", "received_at"))
+    for r in read("envelope_posts", "received_at", "payload"):
+        for (_, _, headers, _), n in brute_events([(0, r.payload)]).items():
+            want[dict(headers).get("host"), hour(r.received_at), 1] += n
+    want.update((r.sender, hour(r.recv_ts), 2) for r in read("syslog_lines", "sender", "recv_ts"))
+    got = Counter()
+    for r in collectors.host_traffic_by_hour(spark, small_dir).collect():
+        got.update({(r.host, r.hour, i): n for i, n in enumerate((r.agent, r.http, r.syslog)) if n})
+    assert got == want
+
+
 def test_user_lines_are_exactly_one_object(spark):
     lines = ['{"username":"u","age":1}', '{"username":"u"} {"username":"v"}', '{"age":1,"age":2}', '{"age":1} x', "[1]"]
     rows = parse_user_json(spark.createDataFrame([(x,) for x in lines], "value string")).collect()

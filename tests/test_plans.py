@@ -16,8 +16,8 @@ def test_top10_is_take_ordered(spark, small_dir):
 
 
 @pytest.mark.parametrize("job", [
-    actions.category_action_counts_job, sensors.compare_previous, sensors.tumbling_max_by,
-    lines.interval_word_count, lines.running_char_count, events.tag_by_content,
+    actions.category_action_counts_job, sensors.sensor_incidents, sensors.tumbling_max_by,
+    lines.interval_word_count, events.tag_by_content,
     events.load_balanced_split, topics.stamp_values, collectors.syslog_ingest,
 ])
 def test_expression_jobs_run_without_python(spark, small_dir, job):

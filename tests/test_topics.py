@@ -40,3 +40,17 @@ def test_delivery_counts(spark):
     receipts = spark.createDataFrame([(1, 5), (2, None), (3, None)], "send_id bigint, offset bigint")
     row = topics.delivery_counts(receipts).first()
     assert (row.success, row.fail) == (1, 2)
+
+
+def test_chain_stamps_then_produces(spark, small_dir):
+    from eventide.plans import topics as jobs
+
+    source = {r.offset: r for r in spark.read.parquet(f"{small_dir}/topic_records.parquet")
+              .where("topic = 'app-log' AND partition = 0").collect()}
+    sent = jobs.interceptor_chain_produce(spark, small_dir).where("partition = 0").collect()
+    assert len(sent) == len(source) and {r.topic for r in sent} == {"app-log-stamped"}
+    for r in sent:
+        record = source[r.offset]
+        ms = int(record.timestamp.timestamp() * 1000)
+        text = None if record.value is None else f"{ms}," + bytes(record.value).decode("utf-8", "replace")
+        assert (None if r.value is None else bytes(r.value).decode()) == text
