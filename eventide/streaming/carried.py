@@ -73,6 +73,8 @@ def run_keyed(stream: DataFrame, out: str, keys: list[str], seq: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         saved = batch.sparkSession.read.parquet(f"{out}/keys/batch_id={batch_id - 1}") if batch_id else None
+        # The stream's own state is read and committed once, however often the rows are used below.
+        batch.persist()
         numbered = number_on(batch, saved, keys, seq, order, previous).persist()
         try:
             rows = numbered.withColumn("fresh", F.lit(True))
@@ -84,6 +86,7 @@ def run_keyed(stream: DataFrame, out: str, keys: list[str], seq: str,
                 .parquet(f"{out}/keys/batch_id={batch_id}")
         finally:
             numbered.unpersist()
+            batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(write), f"{out}/_checkpoint")
     return stream.sparkSession.read.parquet(f"{out}/rows").drop("batch_id")
