@@ -25,9 +25,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group with the same text; rows repeated with their id stay once."""
-    copies = exact_copies.exact_copies(docs, "doc_id", "text")
-    return drop_documents(docs, "doc_id", copies.where(~F.col("kept"))).dropDuplicates(["doc_id", "text"])
+    """One row of each group with the same text, also where rows share an id or have none.
+
+    Rows are told apart by id and text, so another text under the id of a copy stays.
+    """
+    copies = exact_copies.exact_copies(docs, "doc_id", "text").where(~F.col("kept")) \
+        .select(F.col("doc_id").alias("copy_id"), "text_sha256")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"),
+                       exact_copies.text_digest(F.col("text")).alias("digest"))
+    kept = rows.join(copies, (F.col("digest") == F.col("text_sha256"))
+                     & F.col("id").eqNullSafe(F.col("copy_id")), "left_anti")
+    return kept.dropDuplicates(["id", "digest"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

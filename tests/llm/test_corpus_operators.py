@@ -264,3 +264,11 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs):
     assert set(range(40)) <= set(languages) and len(exact) < len(languages) and len(set(near)) == len(near)
     assert len(set(exact)) == len(exact)
     assert set(mixed) <= set(near) and sorted(encoded) == sorted(mixed)
+
+
+def test_pipeline_tells_rows_with_the_same_id_apart_by_text(spark):
+    import corpus_pipeline
+
+    rows = [(1, "an oak"), (2, "an oak"), (2, "an elm"), (2, "an elm"), (None, "an oak"), (None, "a fir"), (None, "a fir")]
+    kept = corpus_pipeline.drop_exact_copies(spark, spark.createDataFrame(rows, "doc_id int, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "an oak"), (2, "an elm"), (None, "a fir")]
