@@ -30,12 +30,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Rows are told apart by id and text, so another text under the id of a copy stays.
     """
     copies = exact_copies.exact_copies(docs, "doc_id", "text").where(~F.col("kept")) \
-        .select(F.col("doc_id").alias("copy_id"), "text_sha256")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"),
-                       exact_copies.text_digest(F.col("text")).alias("digest"))
-    kept = rows.join(copies, (F.col("digest") == F.col("text_sha256"))
-                     & F.col("id").eqNullSafe(F.col("copy_id")), "left_anti")
-    return kept.dropDuplicates(["id", "digest"]).select("row.*")
+        .select(F.concat_ws("/", "text_sha256", "doc_id").alias("key"))
+    # One key for both steps, so that whole texts are shuffled once.
+    rows = docs.select(F.struct("*").alias("row"), F.concat_ws(
+        "/", exact_copies.text_digest(F.col("text")), "doc_id").alias("key"))
+    return rows.join(copies, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
