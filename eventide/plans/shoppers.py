@@ -62,7 +62,8 @@ def category_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     An order counts from the user's first click on, a payment from the first such order on.
     """
     actions = valid_actions(read_table(spark, data_dir, "action_log"),
-                            ["user_id", "event_time", "click_category", "order_categories", "pay_categories"])
+                            ["user_id", "event_time", "click_category", "order_categories", "pay_categories"]) \
+        .where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     none = F.array().cast("array<bigint>")
 
     def steps(categories, step: str):

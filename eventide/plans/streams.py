@@ -69,14 +69,16 @@ def cumulative_word_count(spark: SparkSession, data_dir: str,
     return read_keyed(spark, f"{out}/totals", ["word"], []).select("word", "n")
 
 
-def streaming_category_counts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def streaming_category_counts(spark: SparkSession, data_dir: str, state: str | None = None,
+                              dedupe_delay: str | None = None) -> DataFrame:
     """Click, order and payment counts per category, kept up to date as action files land.
 
     A line shipped twice is counted once even when its copies arrive in
-    different micro-batches: line keys are remembered in streaming state.
+    different micro-batches: line keys are remembered in streaming state, for
+    ``dedupe_delay`` after their action time if that is given.
     """
     out = state or run_folder(spark, "streaming_category_counts")
-    counts = category_totals(stream_table(spark, data_dir, "action_log"))
+    counts = category_totals(stream_table(spark, data_dir, "action_log"), dedupe_delay)
     run_available(counts.writeStream.outputMode("update")
                   .foreachBatch(keyed_store_writer(f"{out}/counts")), f"{out}/_checkpoint")
     return read_keyed(spark, f"{out}/counts", ["category"], []) \
@@ -99,14 +101,16 @@ def spool_dir_ingest(spark: SparkSession, data_dir: str, state: str | None = Non
     return spark.read.parquet(f"{out}/lines").select("file_name", "base_name", "byte_pos", "body")
 
 
-def per_batch_line_archive(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def per_batch_line_archive(spark: SparkSession, data_dir: str, state: str | None = None,
+                           dedupe_delay: str | None = None) -> DataFrame:
     """Write each micro-batch of distinct lines to its own folder named by batch id.
 
-    The batch step leaves rows unchanged; a retried batch replaces its folder.
+    The batch step leaves rows unchanged; a retried batch replaces its folder.  With
+    ``dedupe_delay`` a line's ``seq`` is remembered that long after its arrival, else for good.
     """
     out = state or run_folder(spark, "per_batch_line_archive")
     stream = stream_table(spark, data_dir, "line_stream")
-    lines = dedupe_stream(stream, ["seq"])
+    lines = dedupe_stream(stream, ["seq"], "arrived_at", dedupe_delay)
     run_available(lines.writeStream.foreachBatch(batch_folder_writer(f"{out}/batches")),
                   f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/batches").select("seq", "arrived_at", "source", "value")

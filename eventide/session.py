@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC time so windows and dates are the same
 # everywhere, adaptive execution for skewed joins and partition sizing, and
-# the RocksDB state store for large streaming state.
+# the RocksDB state store for large streaming state, which saves only the changes of a batch.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
