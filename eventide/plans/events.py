@@ -67,12 +67,14 @@ def load_balanced_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.route_balanced(ev, ["k1", "k2"], by).select("route", "agent", "received_at", "body")
 
 
-def time_buckets(ts: str, seconds: int = 600) -> list:
-    """Folder levels ``yy-MM-dd``, ``HHmm``, ``ss`` of ``ts`` rounded down to ``seconds``."""
+# Folder levels of a time bucket: column name and date pattern.
+BUCKET_LEVELS = {"day": "yy-MM-dd", "hm": "HHmm", "ss": "ss"}
+
+
+def time_buckets(ts: str, seconds: int = 600, levels: dict[str, str] = BUCKET_LEVELS) -> list:
+    """One column per folder level, in order, of ``ts`` rounded down to ``seconds``."""
     bucket = F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / seconds) * seconds)
-    return [F.date_format(bucket, "yy-MM-dd").alias("day"),
-            F.date_format(bucket, "HHmm").alias("hm"),
-            F.date_format(bucket, "ss").alias("ss")]
+    return [F.date_format(bucket, pattern).alias(name) for name, pattern in levels.items()]
 
 
 def time_bucket_sink(spark: SparkSession, data_dir: str) -> DataFrame:

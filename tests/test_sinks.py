@@ -109,3 +109,9 @@ def test_compacted_store_reads_the_same(spark):
     # A retried batch after compaction still replaces only its own folder.
     sinks.write_keyed_batch(spark.createDataFrame([(3, "d", 4), (2, "e", 5)], schema), store, 2)
     assert sorted(tuple(r) for r in sinks.read_keyed(spark, store, ["id"], ["seq"]).collect()) == got
+
+
+def test_time_buckets_with_two_levels_of_ten_seconds(spark):
+    df = spark.sql("select timestamp'2024-03-04 05:06:17' as ts")
+    row = df.select(*time_buckets("ts", 10, {"day": "yyyyMMdd", "time": "HHmmss"})).first()
+    assert row.asDict() == {"day": "20240304", "time": "050610"}
