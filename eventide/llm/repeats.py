@@ -1,73 +1,161 @@
 """Removing passages that repeat within and across documents.
 
-Texts are cut into lines and sentences.  From each one on, the shortest run that holds a
-minimum of words is normalised and hashed, so a passage gives the same digests wherever
-it is pasted, and short common phrases count only as part of a longer run.  Digests are
-grouped over all documents; the earliest occurrence stays and the others are removed.
+A passage is any run that holds a minimum of words, wherever it begins and ends, so one that
+is pasted into the middle of a sentence is found to the word.  One row for each such run would
+be one for each word of the corpus.  Each run therefore picks a shorter run inside it, the one
+with the smallest hash: equal runs pick equal ones, and neighbours mostly share theirs.  Runs
+whose pick stands nowhere else cannot repeat.  Where a pick has the same surroundings
+everywhere, all runs around it repeat together and make one row; only the others, mostly at the
+edges of passages, are hashed one by one.  Digests are grouped over all documents; the earliest
+occurrence stays and the others are removed.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from eventide.llm.texts import per_text, store
 
-END = re.compile(r"\n|(?<=[.!?])\s|(?<=[。！？])")
 WORDS = 20
+TEXTS_AT_ONCE = 200
+
+UNSPACED = ()
+
+
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each code point: its lower case, whether it is white space, whether it is a word of its own."""
+    lower, space, single = np.arange(0x110000, dtype=np.uint32), np.zeros(0x110000, bool), np.zeros(0x110000, bool)
+    for code in range(0x1F000):
+        small = chr(code).lower()
+        lower[code] = ord(small) if len(small) == 1 else code
+        space[code] = chr(code).isspace()
+    for first, last in UNSPACED:
+        single[first:last + 1] = [chr(code).isalpha() for code in range(first, last + 1)]
+    return lower, space, single
+
+
+def _mixed(values: np.ndarray, factor: int = 0x9E3779B97F4A7C15) -> np.ndarray:
+    values = values * np.uint64(factor)
+    values ^= values >> np.uint64(32)
+    values *= np.uint64(0xFF51AFD7ED558CCD)
+    values ^= values >> np.uint64(29)
+    return values
+
+
+def run_hashes(hashes: np.ndarray, size: int, factor: int = 0x9E3779B97F4A7C15) -> np.ndarray:
+    """One hash for each ``size`` values in a row, joined from runs of 1, 2, 4... values."""
+    count = len(hashes) - size + 1
+    result, done, width = np.zeros(count, np.uint64), 0, 1
+    while True:
+        if size & width:
+            result = _mixed(result, factor) + hashes[done:done + count]
+            done += width
+        if done == size:
+            return _mixed(result, factor)
+        hashes = _mixed(_mixed(hashes[:-width], factor) + hashes[width:], factor)
+        width *= 2
+
+
+class Runs:
+    """All runs of ``size`` words in some texts, in order, and the groups that share a pick.
+
+    Words are parted by white space.
+    ``starts``, ``ends`` (in characters), ``owner`` (which text), ``high`` and ``low`` (digest)
+    have one entry for each run, ``group`` the number of its group; ``first`` and ``last`` are the
+    runs at the ends of each group and ``pick`` the hash of what they picked.
+    """
 
-
-def runs(text: str | None, least_words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end offsets and digests (two integers each) of the runs of whole sentences."""
-    text = text or ""
-    starts, ends, sizes, digests = [], [], [], []
-    at = 0
-    for cut in [*(m.span() for m in END.finditer(text)), (len(text), len(text))]:
-        words = text[at:cut[0]].lower().split()
-        if words:
-            starts.append(at)
-            ends.append(cut[0])
-            sizes.append(len(words))
-            digests.append(xxh3_128_digest(" ".join(words)))
-        at = cut[1]
-    found, total, last = [], 0, 0
-    for first, size in enumerate(sizes):
-        while total < least_words and last < len(sizes):
-            total += sizes[last]
-            last += 1
-        if total < least_words:
-            break
-        found.append((starts[first], ends[last - 1], xxh3_128_digest(b"".join(digests[first:last]))))
-        total -= size
-    return (np.array([run[0] for run in found], np.int32), np.array([run[1] for run in found], np.int32),
-            np.frombuffer(b"".join(run[2] for run in found), np.int64).reshape(-1, 2))
-
-
-def removed_spans(spans: list) -> list[dict]:
-    """What to cut, given ``(start, end, first)`` of a text's repeated runs.
-
-    Runs whose earliest occurrence is elsewhere go, but for parts that also lie in a run
-    whose earliest occurrence is here, so every repeated run stays whole in one place.
+    def __init__(self, texts: list[str | None], size: int):
+        lower, space, single = _characters()
+        texts = [text or "" for text in texts]
+        codes = np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le"), np.uint32)
+        blank = space[codes]
+        begins = single[codes] | ~blank & np.append(True, blank[:-1])
+        starts = np.flatnonzero(begins)
+        ends = np.flatnonzero(~blank & np.append(blank[1:] | begins[1:], True)) + 1
+        borders = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        owner = np.searchsorted(borders, starts, side="right") - 1
+        at = np.flatnonzero(owner[:len(owner) - size + 1] == owner[size - 1:]) if len(owner) >= size else starts[:0]
+        self.owner = owner[at]
+        self.starts = starts[at] - borders[self.owner]
+        self.ends = ends[at + size - 1] - borders[self.owner]
+        if not len(at):
+            self.high = self.low = self.pick = np.empty(0, np.uint64)
+            self.group = self.first = self.last = at
+            return
+        # A word's hash is the sum of its characters', each mixed with its place in the word.
+        inner = np.arange(starts[0], len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
+        letters = _mixed((inner.astype(np.uint64) << np.uint64(21)) + lower[codes[starts[0]:]])
+        letters[blank[starts[0]:]] = 0
+        words = _mixed(np.add.reduceat(letters, starts - starts[0]))
+        self.high, self.low = run_hashes(words, size)[at], run_hashes(words, size, 0xD6E8FEB86659FD93)[at]
+        short = (size + 1) // 2
+        shorter = run_hashes(words, short)
+        picked = at + sliding_window_view(shorter, size - short + 1).argmin(axis=1)[at]
+        changes = np.diff(picked, prepend=-1) != 0
+        self.group, self.first = np.cumsum(changes) - 1, np.flatnonzero(changes)
+        self.last = np.append(self.first[1:], len(at)) - 1
+        self.pick = shorter[picked[self.first]]
+
+
+def _rows(ids: pa.Array, owner: np.ndarray, starts: np.ndarray, ends: np.ndarray, high: np.ndarray,
+          low: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [ids.take(pa.array(owner)), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32)),
+         pa.array(high.view(np.int64)), pa.array(low.view(np.int64))], ["doc_id", "start", "end", "high", "low"])
+
+
+def _digests(docs: DataFrame, least_words: int, grouped: bool) -> DataFrame:
+    """``doc_id, start, end, high, low`` of the runs in ``doc_id, text``.
+
+    ``grouped``: one row for the runs that share a pick, ``high`` for the pick and ``low`` for
+    all of the runs.  Otherwise one for each run of the groups that begin at one of ``places``.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, TEXTS_AT_ONCE) for at in range(0, batch.num_rows, TEXTS_AT_ONCE)):
+                runs, ids = Runs(part.column("text").to_pylist(), least_words), part.column("doc_id")
+                if not len(runs.owner):
+                    continue
+                owner, starts = runs.owner[runs.first], runs.starts[runs.first]
+                if grouped:
+                    yield _rows(ids, owner, starts, runs.ends[runs.last], runs.pick,
+                                np.add.reduceat(runs.high, runs.first))
+                    continue
+                places = part.column("places")
+                wanted = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy(zero_copy_only=False))
+                chosen = np.isin((owner << 32) + starts, (wanted << 32) + places.flatten().to_numpy())[runs.group]
+                yield _rows(ids, runs.owner[chosen], runs.starts[chosen], runs.ends[chosen],
+                            runs.high[chosen], runs.low[chosen])
+
+    return docs.mapInArrow(find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+                                 "start int, end int, high bigint, low bigint")
+
+
+def removed_spans(edges: list) -> list[dict]:
+    """What to cut, given the starts and ends of a text's repeated runs: first of those whose
+    earliest occurrence is elsewhere, then of those whose earliest is here.
+
+    The former go, but for parts that also lie in one of the latter, so every repeated run
+    stays whole in one place.
     """
-    edges = sorted({int(at) for start, end, _ in spans for at in (start, end)})
-    cover = {True: dict.fromkeys(edges, 0), False: dict.fromkeys(edges, 0)}
-    for start, end, first in spans:
-        cover[bool(first)][int(start)] += 1
-        cover[bool(first)][int(end)] -= 1
-    cut: list[dict] = []
-    here = elsewhere = 0
-    for at, following in zip(edges, edges[1:]):
-        here, elsewhere = here + cover[True][at], elsewhere + cover[False][at]
-        if elsewhere and not here:
-            if cut and cut[-1]["end"] == at:
-                cut[-1]["end"] = following
-            else:
-                cut.append({"start": at, "end": following})
-    return cut
+    at = np.unique(np.concatenate(edges)).astype(int)
+
+    def covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        opened, closed = (np.bincount(np.searchsorted(at, x), minlength=len(at)) for x in (starts, ends))
+        return np.cumsum(opened - closed) > 0
+
+    gone = covered(*edges[:2]) & ~covered(*edges[2:])
+    turns = at[np.flatnonzero(np.diff(gone, prepend=False))].tolist()
+    return [{"start": start, "end": end} for start, end in zip(turns[::2], turns[1::2])]
 
 
 def remove_repeats(docs: DataFrame, doc_id: str, text: str, least_words: int = WORDS) -> DataFrame:
@@ -81,34 +169,33 @@ def remove_repeats(docs: DataFrame, doc_id: str, text: str, least_words: int = W
     """
     spark = docs.sparkSession
 
-    def setup():
-        def cut(texts):
-            found = [runs(text, least_words) for text in texts]
-            return {"start": [f[0] for f in found], "end": [f[1] for f in found],
-                    "high": [f[2][:, 0] for f in found], "low": [f[2][:, 1] for f in found]}
-        return cut
-
-    cut = per_text(spark, setup, "start array<int>, end array<int>, high array<bigint>, low array<bigint>")
+    merge = per_text(spark, lambda: lambda lists: {"cuts": list(map(removed_spans, lists))},
+                     "cuts array<struct<start: int, end: int>>")
     source = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    units = store(source.select("doc_id", cut("text").alias("r"))
-                  .select("doc_id", F.inline(F.arrays_zip("r.start", "r.end", "r.high", "r.low")))
-                  .toDF("doc_id", "start", "end", "high", "low"), "passage_digests")
+    # Made twice, as storing one row for every few words takes more disk than all later steps.
+    groups = _digests(source, least_words, grouped=True)
+    shared = store(groups.groupBy("high").agg(F.count("*").alias("n"), (F.min("low") == F.max("low")).alias("alike"))
+                   .where("n > 1").drop("n"), "shared_picks")
+    found = store(groups.join(shared, "high").select(*groups.columns, "alike"), "shared_runs")
+    places = found.where("not alike").groupBy("doc_id").agg(F.collect_set("start").alias("places"))
+    single = store(_digests(source.join(places, "doc_id"), least_words, grouped=False), "single_runs")
+    units = found.where("alike").drop("alike").unionByName(single)
     # Stored, so that the join below reads plain rows on both sides and Spark can split a
     # passage that very many documents share.
     repeated = store(units.groupBy("high", "low")
                      .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
                      .where("n > 1").drop("n"), "repeated_passages")
     here = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.start") == F.col("start"))
-    spans = (units.join(repeated, ["high", "low"])
-             .select("doc_id", "start", "end", here.alias("here"), F.col("first.doc_id").alias("first_id"))
-             .groupBy("doc_id").agg(
-                 F.collect_list(F.array("start", "end", F.col("here").cast("int"))).alias("spans"),
-                 F.collect_set(F.when(~F.col("here"), F.col("first_id"))).alias("first_doc_ids"))
-             .where(F.size("first_doc_ids") > 0))
-    merge = per_text(spark, lambda: lambda lists: {"cuts": list(map(removed_spans, lists))},
-                     "cuts array<struct<start: int, end: int>>")
-    cuts = spans.select("doc_id", "first_doc_ids", merge("spans")["cuts"].alias("removed")) \
-        .where(F.size("removed") > 0)
+    spans = store(units.join(repeated, ["high", "low"])
+                  .select("doc_id", "start", "end", here.alias("here"), F.col("first.doc_id").alias("first_id")),
+                  "repeated_spans")
+    edges = spans.groupBy("doc_id").agg(
+        F.array(*[F.collect_list(F.when(F.col("here") == first, F.col(edge)))
+                  for first in (False, True) for edge in ("start", "end")]).alias("edges"),
+        F.collect_set(F.when(~F.col("here"), F.col("first_id"))).alias("first_doc_ids")) \
+        .where(F.size("first_doc_ids") > 0)
+    cuts = store(edges.select("doc_id", "first_doc_ids", merge("edges")["cuts"].alias("removed"))
+                 .where(F.size("removed") > 0), "cuts")
     # What stays lies between the end of one cut and the start of the next.
     starts = F.concat(F.array(F.lit(0)), F.col("removed.end"))
     ends = F.concat(F.col("removed.start"), F.array(F.length("text")))

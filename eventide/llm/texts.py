@@ -16,6 +16,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Texts handed to a Python worker at once; its memory grows with this.
 BATCH_BYTES = "8m"
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def word_count(text: Column) -> Column:
     """Number of words; null counts as empty."""
@@ -45,11 +47,18 @@ def per_text(spark: SparkSession, setup: Callable[[], Callable[[list], dict]], r
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared working folder and return the table read back.
 
-    Later steps then start from stored rows, also after an executor is lost.
+    Later steps then start from stored rows, also after an executor is lost, so Spark
+    may free the shuffle data of this write as soon as it ends.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str,

@@ -212,6 +212,44 @@ def test_repeated_passages_go_but_the_first(spark, no_docs):
     assert repeats.remove_repeats(no_docs, "doc_id", "text").count() == 0
 
 
+def cut_out(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return {row.doc_id: row.text for row in repeats.remove_repeats(table, "doc_id", "text").collect()}
+
+
+def test_passage_pasted_into_a_sentence_goes_to_the_word(spark):
+    rng = random.Random(12)
+    passage = sentence(rng, 30) + " " + sentence(rng, 25)[:-1]
+    texts = [f"It said {passage} and so on", f"Others, who\nread {passage.upper()} elsewhere, agree."]
+    assert cut_out(spark, texts) == {1: "Others, who\nread  elsewhere, agree."}
+
+
+def brute_rest(texts, size=20):
+    """Text left of each document when every run of words is compared."""
+    words = [[m for m in re.finditer(r"\S+", text)] for text in texts]
+    places = {}
+    for i, found in enumerate(words):
+        for k in range(len(found) - size + 1):
+            places.setdefault(tuple(m[0].lower() for m in found[k:k + size]), []).append((i, k))
+    cover = [[set(), set()] for _ in texts]
+    for spots in places.values():
+        for i, k in spots if len(spots) > 1 else []:
+            cover[i][(i, k) == spots[0]].update(range(words[i][k].start(), words[i][k + size - 1].end()))
+    return {i: "".join(c for at, c in enumerate(texts[i]) if at not in gone - kept)
+            for i, (gone, kept) in enumerate(cover) if gone - kept}
+
+
+def test_repeats_match_a_comparison_of_all_runs(spark):
+    rng = random.Random(13)
+    stock = [f"w{i}" for i in range(400)]
+    texts = []
+    for _ in range(60):
+        parts = [stock[at:at + rng.randrange(5, 70)] for at in rng.choices(range(380), k=4)]
+        texts.append(" ".join(word for part in parts for word in [*part, f"own{rng.random()}"][:rng.choice([99, -1])]))
+    texts += ["again " * 90, texts[0], texts[1] + " more", "tick tock " * 30]
+    assert cut_out(spark, texts) == brute_rest(texts)
+
+
 def test_language_model_tells_held_out_texts(spark, docs, no_docs):
     rng = random.Random(4)
     syllables = {"aa": "ka lo mi ren ta su".split(), "bb": "sch ung ber ein tz ich".split()}
