@@ -26,7 +26,9 @@ from eventide.llm.texts import per_text, store
 WORDS = 20
 TEXTS_AT_ONCE = 200
 
-UNSPACED = ()
+# Letters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3041, 0x30FF),
+            (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 
 
 @cache
@@ -67,7 +69,7 @@ def run_hashes(hashes: np.ndarray, size: int, factor: int = 0x9E3779B97F4A7C15)
 class Runs:
     """All runs of ``size`` words in some texts, in order, and the groups that share a pick.
 
-    Words are parted by white space.
+    Words are parted by white space; a letter of a script without spaces begins a word.
     ``starts``, ``ends`` (in characters), ``owner`` (which text), ``high`` and ``low`` (digest)
     have one entry for each run, ``group`` the number of its group; ``first`` and ``last`` are the
     runs at the ends of each group and ``pick`` the hash of what they picked.

@@ -224,6 +224,13 @@ def test_passage_pasted_into_a_sentence_goes_to_the_word(spark):
     assert cut_out(spark, texts) == {1: "Others, who\nread  elsewhere, agree."}
 
 
+def test_repeated_passage_in_a_script_without_spaces_goes(spark):
+    rng = random.Random(14)
+    own, other, passage = ("".join("".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(25)) + "。"
+                                   for _ in range(n)) for n in (2, 2, 15))
+    assert cut_out(spark, [own + passage, other + passage + own[:9]]) == {1: other + own[:9]}
+
+
 def brute_rest(texts, size=20):
     """Text left of each document when every run of words is compared."""
     words = [[m for m in re.finditer(r"\S+", text)] for text in texts]
