@@ -17,8 +17,13 @@ from eventide.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without letters go."""
+    """Documents whose language can be told; those without letters go.
+
+    Where no document names its language, all that have letters stay.
+    """
     model = language.fit_language_model(docs, "text", "lang")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("row"),
                         language.language_column(spark, model, F.col("text"))["lang_pred"].alias("found"))
     return found.where(F.col("found") != language.UNDETERMINED).select("row.*")

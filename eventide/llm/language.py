@@ -68,6 +68,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None], letters: np.ndarray) -> tuple[list[str], list[float]]:
         """Each text's language and its share of the evidence, from 0 to 1."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), [0.0] * len(texts)
         found = [windows(text or "", letters) for text in texts]
         owner = np.repeat(np.arange(len(texts)), [len(counts) for _, counts in found])
         totals = np.zeros((len(texts), len(self.languages)))
@@ -89,11 +91,15 @@ class LanguageModel:
 def fit(texts: list[str], languages: list[str], landmarks: int = 64, ridge: float = 1e-3) -> LanguageModel:
     """Kernel ridge regression on the windows of labelled texts.
 
-    Landmarks are dealt to the languages in turn, so rare ones have theirs.
+    Landmarks are dealt to the languages in turn, so rare ones have theirs.  Without any
+    letters to learn from, the model has no languages.
     """
     letters = _letter_table()
     names = sorted(set(languages))
     found = [windows(text, letters)[0] for text in texts]
+    if not any(map(len, found)):
+        nothing = np.empty((0, 0), np.float32)
+        return LanguageModel([], nothing, nothing, nothing)
     codes = np.concatenate(found)
     labels = np.repeat([names.index(name) for name in languages], [len(rows) for rows in found])
     turn = np.empty(len(labels), int)
@@ -120,13 +126,14 @@ def fit_language_model(docs: DataFrame, text: str, lang: str, per_language: int
 
     About ``per_language`` texts are drawn from each of the ``most_languages``
     most frequent languages by a hash of the text, and an excerpt of at most
-    ``excerpt`` characters from a hashed position in each.
+    ``excerpt`` characters from a hashed position in each.  Where no row has both
+    letters and a language, the model has no languages and every text is ``und``.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     counts = (labelled.groupBy(F.col(lang).alias("lang")).count()
               .orderBy(F.desc("count"), "lang").limit(most_languages).collect())
     if not counts:
-        raise ValueError("no row has both a text with letters and a language")
+        return fit([], [])
     share = F.create_map(*[F.lit(x) for row in counts
                            for x in (row["lang"], min(1.0, per_language / row["count"]))])
     draw = F.pmod(F.xxhash64(F.col(text)), F.lit(1 << 20))
@@ -141,7 +148,8 @@ def fit_language_model(docs: DataFrame, text: str, lang: str, per_language: int
 def language_column(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """Struct ``(lang_pred, score)`` of whole texts.
 
-    A null text, or one without letters, is ``und`` with score 0.
+    A null text, or one without letters, is ``und`` with score 0, and so is every
+    text where the model has no languages.
     """
     shared = spark.sparkContext.broadcast(model)
 

@@ -270,8 +270,10 @@ def test_language_model_tells_held_out_texts(spark, docs, no_docs):
     odd = docs.select("text", column.alias("r")).select("text", "r.*").collect()
     assert all(0 <= row.score <= 1 for row in odd)
     assert all((row.lang_pred == "und") == (not any(map(str.isalpha, row.text or ""))) for row in odd)
-    with pytest.raises(ValueError):
-        language.fit_language_model(no_docs, "text", "lang")
+    for unnamed in (no_docs, docs):
+        nothing = language.fit_language_model(unnamed, "text", "lang")
+        found = docs.select(language.language_column(spark, nothing, F.col("text")).alias("r")).select("r.*")
+        assert set(map(tuple, found.collect())) == {("und", 0.0)}
 
 
 def test_toxicity_and_quality_models_on_held_out_labels(spark, docs):
@@ -317,3 +319,12 @@ def test_pipeline_tells_rows_with_the_same_id_apart_by_text(spark):
     rows = [(1, "an oak"), (2, "an oak"), (2, "an elm"), (2, "an elm"), (None, "an oak"), (None, "a fir"), (None, "a fir")]
     kept = corpus_pipeline.drop_exact_copies(spark, spark.createDataFrame(rows, "doc_id int, text string"), "")
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, "an oak"), (2, "an elm"), (None, "a fir")]
+
+
+def test_pipeline_stages_without_documents_or_languages(spark, docs, no_docs):
+    import corpus_pipeline
+
+    for table, some in ((no_docs, False), (docs, True)):
+        for _, stage in corpus_pipeline.STAGES:
+            table = stage(spark, table, "").cache()
+            assert (table.count() > 0) == some
