@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import byte_pairs, exact_copies, language, mixing, simhash
 from eventide.llm.queries import source_weight, vocabulary_path
-from eventide.llm.texts import drop_documents, store, word_count
+from eventide.llm.texts import store, word_count
 from eventide.sources.tables import read_table
 
 
@@ -43,9 +43,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    groups = simhash.near_copies(docs, "doc_id", "text", shingle=3, max_bits=2)
-    return drop_documents(docs, "doc_id", groups.where("doc_id != component_id"))
+    """The first document of each group of near copies: the smallest id, null last.
+
+    Rows are told apart by id and text, so another text under the id of a copy stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                   F.xxhash64("text").alias("high"), F.hash("text").alias("low")).alias("key")
+    groups = simhash.near_copies(docs.select(key, "text"), "key", "text", shingle=3, max_bits=2)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("key"))
+    return docs.select(F.struct("*").alias("row"), key).join(copies, "key", "left_anti").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -74,8 +74,3 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str,
              .orderBy(F.xxhash64("_id"), "_id").limit(rows))
     texts = docs.select(F.col(doc_id).alias("_id"), F.coalesce(text, F.lit("")).alias("text"))
     return store(texts.join(F.broadcast(drawn), "_id").select("text", "label"), "labelled_sample")
-
-
-def drop_documents(docs: DataFrame, doc_id: str, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids listed in ``dropped``; rows with a null id stay."""
-    return docs.join(dropped.select(F.col(doc_id)), doc_id, "left_anti").select(*docs.columns)

@@ -328,3 +328,16 @@ def test_pipeline_stages_without_documents_or_languages(spark, docs, no_docs):
         for _, stage in corpus_pipeline.STAGES:
             table = stage(spark, table, "").cache()
             assert (table.count() > 0) == some
+
+
+def test_pipeline_drops_near_copies_by_row(spark):
+    import corpus_pipeline
+
+    rng = random.Random(15)
+    long, other, third = (" ".join(sentence(rng, 40) for _ in range(40)) for _ in range(3))
+    rows = [(1, long), (2, long + " x"), (2, "an elm"), (None, other), (None, other + " x"), (3, third), (3, third + " x")]
+    prints = [brute_fingerprint(text) for _, text in rows]
+    assert all((prints[a] ^ prints[b]).bit_count() <= 2 for a, b in ((0, 1), (3, 4), (5, 6)))
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id int, text string"), "").collect()
+    assert sorted(str(row.doc_id) for row in kept) == ["1", "2", "3", "None"]
+    assert (2, "an elm") in set(map(tuple, kept))
