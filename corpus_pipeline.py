@@ -61,11 +61,17 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each text, packed as little-endian unsigned 32-bit integers."""
+    """Token ids of each text, packed as little-endian unsigned 32-bit integers.
+
+    ``restored`` tells whether the ids decode to exactly the bytes of the text.
+    """
     vocabulary = byte_pairs.load_vocabulary(vocabulary_path())
-    ids = byte_pairs.encode_column(spark, vocabulary, F.col("text"))
-    return docs.select("doc_id", "source", "lang", ids.alias("token_ids")) \
-        .withColumn("n_tokens", (F.length("token_ids") / 4).cast("bigint"))
+    encoded = docs.select("doc_id", "source", "lang", "text",
+                          byte_pairs.encode_column(spark, vocabulary, F.col("text")).alias("token_ids"))
+    decoded = byte_pairs.decode_column(spark, vocabulary, F.col("token_ids"))
+    return encoded.select("doc_id", "source", "lang", "token_ids",
+                          (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+                          (decoded == F.coalesce("text", F.lit("")).cast("binary")).alias("restored"))
 
 
 STAGES = [

@@ -311,6 +311,7 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs):
     assert set(range(40)) <= set(languages) and len(exact) < len(languages) and len(set(near)) == len(near)
     assert len(set(exact)) == len(exact)
     assert set(mixed) <= set(near) and sorted(encoded) == sorted(mixed)
+    assert table.where("restored").count() == len(encoded)
 
 
 def test_pipeline_tells_rows_with_the_same_id_apart_by_text(spark):
