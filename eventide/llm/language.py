@@ -91,7 +91,7 @@ class LanguageModel:
 def fit(texts: list[str], languages: list[str], landmarks: int = 64, ridge: float = 1e-3) -> LanguageModel:
     """Kernel ridge regression on the windows of labelled texts.
 
-    Landmarks are dealt to the languages in turn, so rare ones have theirs.  Without any
+    Landmarks are dealt to the languages in turn, at least four for each, so rare ones have theirs.  Without any
     letters to learn from, the model has no languages.
     """
     letters = _letter_table()
@@ -105,7 +105,7 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 64, ridge: floa
     turn = np.empty(len(labels), int)
     for k in range(len(names)):
         turn[labels == k] = np.arange((labels == k).sum())
-    marks = presence(codes[np.lexsort((labels, turn))[:landmarks]])
+    marks = presence(codes[np.lexsort((labels, turn))[:max(landmarks, 4 * len(names))]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     solid = values > 1e-6 * values.max()
     to_features = vectors[:, solid] / np.sqrt(values[solid])

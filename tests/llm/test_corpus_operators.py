@@ -276,6 +276,14 @@ def test_language_model_tells_held_out_texts(spark, docs, no_docs):
         assert set(map(tuple, found.collect())) == {("und", 0.0)}
 
 
+def test_each_of_many_languages_has_landmarks():
+    names = [f"l{k:03}" for k in range(90)]
+    model = language.fit([chr(0x4E00 + 7 * k) * 40 for k in range(90)], names)
+    assert len(model.landmarks) >= len(names)
+    letters = language._letter_table()
+    assert model.predict([chr(0x4E00 + 7 * k) * 30 for k in range(90)], letters)[0] == names
+
+
 def test_toxicity_and_quality_models_on_held_out_labels(spark, docs):
     rng = random.Random(8)
     rows = []
