@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (byte_pairs, exact_copies, host_rules, language, mixing, quality, repeats,
-                          simhash, token_counts, toxicity)
+from eventide.llm import (byte_pairs, exact_copies, filter_audit, host_rules, language, main_text, mixing,
+                          quality, repeats, simhash, spelling, token_counts, toxicity)
 from eventide.llm.texts import word_count
 from eventide.sources.tables import read_table
 
@@ -108,3 +108,39 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of each document and whether it is kept, with each source taken as a host."""
     return host_rules.judge_documents(read_table(spark, data_dir, "documents"), "doc_id", "text", "source")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each web page, without what surrounds it."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"), "page_id", "url", "html")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove, by source, for every order in which they could run.
+
+    A: under 50 words.  B: under 65% distinct words.  C: over 5% capital letters.  D: holds one of
+    ``#$%&*|``.  E: the same text as a document of smaller id.
+    """
+    measured = filter_audit.text_measures(read_table(spark, data_dir, "documents"), "doc_id", "text", "source")
+    marks = read_table(spark, data_dir, "labels").where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")) \
+        .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = filter_audit.mark_later_copies(measured, "doc_id", "digest") \
+        .join(marks, F.col("doc_id") == F.col("_id"), "left")
+    failures = {"A": F.col("n_words") < 50, "B": 100 * F.col("n_distinct") < 65 * F.col("n_words"),
+                "C": 100 * F.col("n_capitals") > 5 * F.col("n_chars"), "D": F.col("has_symbols"),
+                "E": F.col("is_copy")}
+    return filter_audit.audit_filters(rows, "part", failures, F.col("good"), F.col("toxic"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common spelling of each word of seven letters or more, with misspellings made up in the texts.
+
+    In one of 31 words, picked by document and word, a letter is missing.
+    """
+    def misspell(word: Column) -> Column:
+        draw = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), word).cast("binary"))
+        return spelling.drop_letter(word, draw, 31)
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    words = spelling.word_counts(docs, "text", r"A-Za-z\u00C0-\u00FF", 7, 2, misspell)
+    return spelling.group_variants(words)
