@@ -122,8 +122,8 @@ class MergeReplay:
 class Encoder:
     """Splits texts into words and packs their token ids."""
 
-    def __init__(self, tokens: list[bytes], split: str = SPLIT):
-        self.replay = MergeReplay(tokens)
+    def __init__(self, replay: MergeReplay, split: str = SPLIT):
+        self.replay = replay
         self.words = regex.compile(split).findall
         self.known: dict[str, bytes] = {}
 
@@ -153,15 +153,30 @@ class Encoder:
         return known
 
 
+def decode(tokens: list[bytes], ids: bytes | None) -> bytes:
+    """Bytes that packed token ids stand for; null gives none."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def encode_column(spark: SparkSession, vocabulary: list[bytes], text: Column) -> Column:
-    """Token ids of whole texts, packed as little-endian unsigned 32-bit integers."""
-    tokens = spark.sparkContext.broadcast(vocabulary)
+    """Struct ``(ids, decoded)`` of whole texts; null counts as empty.
+
+    ``ids`` are packed as little-endian unsigned 32-bit integers, and ``decoded`` holds the bytes that
+    they decode to.  Both come from one Python step, so that a task needs one worker.  The merge
+    tables are built once and sent to the workers as arrays.
+    """
+    shared = spark.sparkContext.broadcast((MergeReplay(vocabulary), vocabulary))
 
     def setup():
-        encoder = Encoder(tokens.value)
-        return lambda texts: {"ids": encoder.encode(texts)}
+        replay, tokens = shared.value
+        encoder = Encoder(replay)
+
+        def encode(texts):
+            ids = encoder.encode(texts)
+            return {"ids": ids, "decoded": [decode(tokens, packed) for packed in ids]}
+        return encode
 
-    return per_text(spark, setup, "ids binary")(text)["ids"]
+    return per_text(spark, setup, "ids binary, decoded binary")(text)
 
 
 def decode_column(spark: SparkSession, vocabulary: list[bytes], ids: Column) -> Column:
@@ -169,11 +184,6 @@ def decode_column(spark: SparkSession, vocabulary: list[bytes], ids: Column) ->
     tokens = spark.sparkContext.broadcast(vocabulary)
 
     def setup():
-        table = tokens.value
-
-        def decode(packed):
-            return {"data": [b"".join(map(table.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
-                             for ids in packed]}
-        return decode
+        return lambda packed: {"data": [decode(tokens.value, ids) for ids in packed]}
 
     return per_text(spark, setup, "data binary")(ids)["data"]

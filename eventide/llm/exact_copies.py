@@ -58,23 +58,27 @@ def frequent_digests(rows: DataFrame, digest: str, counters: int) -> DataFrame:
 
 
 def exact_copies(docs: DataFrame, doc_id: str, text: str, counters: int = 1000) -> DataFrame:
-    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
+    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256, size``.
+
+    ``size`` is the length of the whole text.
 
     Texts are equal when they are identical without white space.  Of equal
     texts the row with the most characters stays, then the one with the
-    smallest id; a null id comes last.  Null texts count as empty and are copies
+    smallest id; a null id comes last.  Exactly one row of a group stays, also where
+    rows repeat or share an id.  Null texts count as empty and are copies
     of each other.  ``docs`` may have any other columns; they are not read.
     """
     rows = store(docs.select(
         F.col(doc_id).alias("doc_id"), text_digest(F.col(text)).alias("text_sha256"),
-        F.coalesce(F.length(text), F.lit(0)).alias("size")), "text_digests")
-    best = F.min(F.struct(-F.col("size"), F.col("doc_id").isNull(), F.col("doc_id")))["doc_id"]
-    winners = [best.alias("keep_id"), F.count("*").alias("group_size")]
+        F.coalesce(F.length(text), F.lit(0)).alias("size"),
+        F.monotonically_increasing_id().alias("row")), "text_digests")  # stored, so the row numbers stay
+    best = F.min(F.struct(-F.col("size"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row")))
+    winners = [best.alias("best"), F.count("*").alias("group_size")]
     # Stored, so that the summary is made once; its size is bounded by the counters.
     frequent = F.broadcast(store(frequent_digests(rows, "text_sha256", counters), "frequent_digests"))
     frequent_winners = rows.join(frequent, "text_sha256", "left_semi").groupBy("text_sha256").agg(*winners)
     others = rows.join(frequent, "text_sha256", "left_anti")
     decided = rows.join(F.broadcast(frequent_winners), "text_sha256").unionByName(
         others.join(others.groupBy("text_sha256").agg(*winners), "text_sha256"))
-    return decided.select("doc_id", "keep_id", "group_size",
-                          F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    return decided.select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
+                          (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256", "size")

@@ -33,9 +33,9 @@ def _letter_table() -> np.ndarray:
     return np.fromiter((chr(code).isalpha() for code in range(0x110000)), bool, 0x110000)
 
 
-def windows(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def windows(text: str | None, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case windows with all but letters blanked, and the letters in each; without letters none."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), "<u4")
     codes = np.where(letters[codes], codes, 32).astype(np.uint32)
     padded = np.pad(codes, (0, -len(codes) % WINDOW), constant_values=32).reshape(-1, WINDOW)
     counts = (padded != 32).sum(axis=1)
@@ -70,7 +70,7 @@ class LanguageModel:
         """Each text's language and its share of the evidence, from 0 to 1."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        found = [windows(text or "", letters) for text in texts]
+        found = [windows(text, letters) for text in texts]
         owner = np.repeat(np.arange(len(texts)), [len(counts) for _, counts in found])
         totals = np.zeros((len(texts), len(self.languages)))
         if len(owner):
@@ -95,13 +95,14 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 64, ridge: floa
     letters to learn from, the model has no languages.
     """
     letters = _letter_table()
-    names = sorted(set(languages))
     found = [windows(text, letters)[0] for text in texts]
-    if not any(map(len, found)):
+    names = sorted({name for name, rows in zip(languages, found) if len(rows)})
+    if not names:
         nothing = np.empty((0, 0), np.float32)
         return LanguageModel([], nothing, nothing, nothing)
     codes = np.concatenate(found)
-    labels = np.repeat([names.index(name) for name in languages], [len(rows) for rows in found])
+    number = {name: k for k, name in enumerate(names)}
+    labels = np.repeat([number.get(name, 0) for name in languages], [len(rows) for rows in found])
     turn = np.empty(len(labels), int)
     for k in range(len(names)):
         turn[labels == k] = np.arange((labels == k).sum())
@@ -109,39 +110,50 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 64, ridge: floa
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     solid = values > 1e-6 * values.max()
     to_features = vectors[:, solid] / np.sqrt(values[solid])
-    features = np.concatenate([presence(codes[at:at + ROWS_AT_ONCE]) @ marks.T
-                               for at in range(0, len(codes), ROWS_AT_ONCE)]) @ to_features
-    targets = np.where(labels[:, None] == np.arange(len(names)), 1.0, -1.0)
     share = 1 / np.bincount(labels)[labels] / len(names)  # each language weighs the same
-    mean, goal = share @ features, share @ targets
-    centred = (features - mean) * share[:, None]
-    solved = np.linalg.solve(centred.T @ (features - mean) + ridge * np.eye(features.shape[1]),
-                             centred.T @ (targets - goal))
+    # Sums over all windows, one batch at a time: only they grow with the landmarks.
+    size = to_features.shape[1]
+    products, mean = np.zeros((size, size)), np.zeros(size)
+    by_language = np.zeros((len(names), size))
+    for at in range(0, len(codes), ROWS_AT_ONCE):
+        part = slice(at, at + ROWS_AT_ONCE)
+        features = (presence(codes[part]) @ marks.T) @ to_features
+        weighted = features * share[part, None]
+        products += weighted.T @ features
+        mean += weighted.sum(axis=0)
+        np.add.at(by_language, labels[part], weighted)
+    # Targets are 1 for a window's language and -1 for the others.
+    goal = np.full(len(names), 2 / len(names) - 1)
+    against = 2 * by_language.T - mean[:, None] - np.outer(mean, goal)
+    solved = np.linalg.solve(products - np.outer(mean, mean) + ridge * np.eye(size), against)
     return LanguageModel(names, marks, (to_features @ solved).astype(np.float32), goal - mean @ solved)
 
 
-def fit_language_model(docs: DataFrame, text: str, lang: str, per_language: int = 400,
-                       excerpt: int = 2048, most_languages: int = 200) -> LanguageModel:
+def fit_language_model(docs: DataFrame, text: str, lang: str, per_language: int = 1600,
+                       sample_windows: int = 60_000) -> LanguageModel:
     """Fit on a bounded sample of the rows that have a text and a language.
 
-    About ``per_language`` texts are drawn from each of the ``most_languages``
-    most frequent languages by a hash of the text, and an excerpt of at most
-    ``excerpt`` characters from a hashed position in each.  Where no row has both
-    letters and a language, the model has no languages and every text is ``und``.
+    Windows are drawn from anywhere in the texts by a hash: about ``per_language`` from each
+    language, or fewer where there are so many languages that they would exceed ``sample_windows``.
+    Every language is learned.  Where no row has both letters and a language, the model has no
+    languages and every text is ``und``.
     """
-    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    counts = (labelled.groupBy(F.col(lang).alias("lang")).count()
-              .orderBy(F.desc("count"), "lang").limit(most_languages).collect())
+    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")) \
+        .select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+    size = F.ceil(F.length("text") / WINDOW)
+    counts = labelled.groupBy("lang").agg(F.sum(size).alias("windows")).collect()
     if not counts:
         return fit([], [])
-    share = F.create_map(*[F.lit(x) for row in counts
-                           for x in (row["lang"], min(1.0, per_language / row["count"]))])
-    draw = F.pmod(F.xxhash64(F.col(text)), F.lit(1 << 20))
-    start = F.pmod(F.hash(F.col(text)), F.greatest(F.length(text) - excerpt, F.lit(1))) + 1
-    sample = (labelled.where(draw < F.element_at(share, F.col(lang)) * (1 << 20))
-              .select(F.substring(F.col(text), start, F.lit(excerpt)).alias("text"),
-                      F.col(lang).alias("lang"))
-              .orderBy(F.xxhash64("text"), "lang").limit(2 * per_language * len(counts)).collect())
+    most = min(per_language, max(sample_windows // len(counts), 1))
+    shares = docs.sparkSession.createDataFrame(
+        [(row["lang"], most / row["windows"]) for row in counts], "lang string, share double")
+    places = F.filter(F.sequence(F.lit(0).cast("bigint"), size - 1), lambda at: F.pmod(
+        F.xxhash64("text", at), F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    # One row per language, as many as the model itself holds.
+    sample = (labelled.join(F.broadcast(shares), "lang").select("lang", "text", F.explode(places).alias("at"))
+              .select("lang", F.substring(F.col("text"), (F.col("at") * WINDOW + 1).cast("int"), F.lit(WINDOW))
+                      .alias("text"))
+              .orderBy(F.xxhash64("text"), "lang").limit(2 * most * len(counts)).collect())
     return fit([row["text"] for row in sample], [row["lang"] for row in sample])
 
 

@@ -28,9 +28,8 @@ def blocks(text: str | None) -> list[bytes]:
     return [data[at:at + BLOCK] for at in range(0, len(data), BLOCK)] or [b""]
 
 
-def build_dictionary(texts: list[str]) -> bytes:
-    """A dictionary from sample texts; their own bytes where they are too few to train on."""
-    samples = [block for text in texts for block in blocks(text) if block]
+def build_dictionary(samples: list[bytes]) -> bytes:
+    """A dictionary from sample blocks; their own bytes where they are too few to train on."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -50,14 +49,14 @@ class SizeDifference:
                 write_checksum=False, write_dict_id=False).compress)
 
     def measure(self, text: str | None) -> tuple[float, float, float]:
-        """Size with the bad dictionary less that with the good one, per byte: over the
-        whole text, and in the block that looks worst; then the good size per byte."""
+        """Size with the bad dictionary less that with the good one, normalised in three ways: per
+        byte of the whole text, per byte in the block that looks worst, and per compressed byte."""
         parts = blocks(text)
         good, bad = (np.fromiter(map(len, map(compress, parts)), float) for compress in self.compress)
         size = np.maximum(np.fromiter(map(len, parts), float), 1)
         # A short last block weighs as a whole one, or its few bytes could decide.
         worst = ((bad - good) / np.maximum(size, min(BLOCK, size.sum()))).min()
-        return (bad.sum() - good.sum()) / size.sum(), worst, good.sum() / size.sum()
+        return (bad.sum() - good.sum()) / size.sum(), worst, (bad.sum() - good.sum()) / (bad.sum() + good.sum())
 
 
 @dataclass(frozen=True)
@@ -76,7 +75,14 @@ class QualityModel:
 
 def calibrate(good: bytes, bad: bytes, measures: np.ndarray, labels: np.ndarray,
               ridge: float = 1e-2) -> QualityModel:
-    """Logistic regression on the measures, by Newton's method."""
+    """Logistic regression on the measures, by Newton's method.
+
+    Without labels of both kinds every text gets the same score: the share of label 1 among
+    the labels, from 0.001 to 0.999, or 0.5 where there are none.
+    """
+    if len(set(labels.tolist())) < 2:
+        share = np.clip(labels.mean(), 1e-3, 1 - 1e-3) if len(labels) else 0.5
+        return QualityModel(good, bad, np.zeros(3), np.ones(3), np.array([np.log(share / (1 - share)), 0, 0, 0]))
     centre, scale = measures.mean(axis=0), measures.std(axis=0) + 1e-9
     x = np.column_stack([np.ones(len(measures)), (measures - centre) / scale])
     weights = np.zeros(x.shape[1])
@@ -90,29 +96,32 @@ def calibrate(good: bytes, bad: bytes, measures: np.ndarray, labels: np.ndarray,
 def _measures(spark: SparkSession, good: bytes, bad: bytes):
     def setup():
         difference = SizeDifference(good, bad)
-        return lambda texts: dict(zip(("whole", "worst", "ratio"),
+        return lambda texts: dict(zip(("whole", "worst", "relative"),
                                       zip(*map(difference.measure, texts), strict=True)))
-    return per_text(spark, setup, "whole double, worst double, ratio double")
+    return per_text(spark, setup, "whole double, worst double, relative double")
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str,
-                      sample_rows: int = 8000, excerpt: int = 4096,
-                      per_label: int = 1000) -> QualityModel:
+                      sample_rows: int = 8000, sample_blocks: int = 8000,
+                      blocks_per_text: int = 8) -> QualityModel:
     """Fit on at most ``sample_rows`` labelled documents.
 
-    The dictionaries see ``per_label`` of them for each label, with at most
-    ``excerpt`` characters from a hashed position; calibration sees whole texts.
+    The dictionaries see at most ``sample_blocks`` blocks for each label, up to ``blocks_per_text`` from
+    anywhere in a text; calibration sees whole texts.
     """
     spark = docs.sparkSession
     sample = labelled_sample(docs, labels, doc_id, text, label, sample_rows)
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt, F.lit(1))) + 1
-    excerpts = sample.select(F.substring(F.col("text"), start, F.lit(excerpt)).alias("text"), "label")
-    good, bad = (build_dictionary([row["text"] for row in excerpts.where(F.col("label") == kind)
-                                   .orderBy(F.xxhash64("text")).limit(per_label).collect()])
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(BLOCK))
+    drawn = F.slice(F.array_sort(F.transform(starts, lambda at: F.struct(
+        F.xxhash64(at, "text").alias("draw"), F.substring(F.col("text"), at, F.lit(BLOCK)).alias("block")))),
+        1, blocks_per_text)
+    pieces = sample.select("label", F.inline(drawn)).where("block != ''")
+    good, bad = (build_dictionary([row["block"].encode() for row in pieces.where(F.col("label") == kind)
+                                   .orderBy("draw", "block").limit(sample_blocks).collect()])
                  for kind in (1, 0))
     rows = sample.select(_measures(spark, good, bad)("text").alias("m"), "label") \
         .select("m.*", "label").toPandas()
-    return calibrate(good, bad, rows[["whole", "worst", "ratio"]].to_numpy(), rows["label"].to_numpy())
+    return calibrate(good, bad, rows[["whole", "worst", "relative"]].to_numpy(), rows["label"].to_numpy())
 
 
 def quality_column(spark: SparkSession, model: QualityModel, text: Column) -> Column:

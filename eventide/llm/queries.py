@@ -80,11 +80,10 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of each document's byte-level BPE ids and of what they decode to."""
     vocabulary = byte_pairs.load_vocabulary(vocabulary_path())
     encoded = read_table(spark, data_dir, "documents") \
-        .select("doc_id", byte_pairs.encode_column(spark, vocabulary, F.col("text")).alias("ids"))
+        .select("doc_id", byte_pairs.encode_column(spark, vocabulary, F.col("text")).alias("found"))
     return encoded.select(
-        "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode_column(spark, vocabulary, F.col("ids")), 256).alias("decoded_sha256"))
+        "doc_id", (F.length("found.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 def vocabulary_path() -> str:

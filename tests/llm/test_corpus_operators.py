@@ -53,8 +53,8 @@ def test_exact_copies_keep_the_longest_then_first(docs, texts, no_docs):
     groups = {}
     for i, text in enumerate(texts):
         groups.setdefault(SPACE.sub("", text or ""), []).append((-len(text or ""), i))
-    expected = {(i, min(g)[1], len(g), i == min(g)[1], hashlib.sha256(key.encode()).hexdigest())
-                for key, g in groups.items() for _, i in g}
+    expected = {(i, min(g)[1], len(g), i == min(g)[1], hashlib.sha256(key.encode()).hexdigest(), -size)
+                for key, g in groups.items() for size, i in g}
     for counters in (1, 3, 1000):
         found = exact_copies.exact_copies(docs, "doc_id", "text", counters).collect()
         assert len(found) == len(texts) and {tuple(row) for row in found} == expected
@@ -144,15 +144,16 @@ def vocabulary():
 def test_byte_pairs_match_the_reference_encoder_and_decode_back(spark, docs, texts, vocabulary):
     reference = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, special_tokens={},
                                   mergeable_ranks={token: i for i, token in enumerate(vocabulary)})
-    found = docs.select("doc_id", byte_pairs.encode_column(spark, vocabulary, F.col("text")).alias("ids")) \
-        .select("*", byte_pairs.decode_column(spark, vocabulary, F.col("ids")).alias("data")).collect()
+    found = docs.select("doc_id", byte_pairs.encode_column(spark, vocabulary, F.col("text")).alias("found")) \
+        .select("doc_id", "found.*", byte_pairs.decode_column(spark, vocabulary, F.col("found.ids")).alias("data")) \
+        .collect()
     for row in found:
         text = texts[row.doc_id] or ""
         ids = [int.from_bytes(row.ids[i:i + 4], "little") for i in range(0, len(row.ids), 4)]
-        assert ids == reference.encode_ordinary(text) and bytes(row.data) == text.encode()
+        assert ids == reference.encode_ordinary(text) and bytes(row.decoded) == bytes(row.data) == text.encode()
     rng = random.Random(3)
     mixed = ["".join(rng.choices("abehtn ris'\n1é-=", k=rng.randrange(200))) for _ in range(500)]
-    for text, packed in zip(mixed, byte_pairs.Encoder(vocabulary).encode(mixed)):
+    for text, packed in zip(mixed, byte_pairs.Encoder(byte_pairs.MergeReplay(vocabulary)).encode(mixed)):
         assert packed == b"".join(i.to_bytes(4, "little") for i in reference.encode_ordinary(text))
 
 
@@ -284,6 +285,44 @@ def test_each_of_many_languages_has_landmarks():
     assert model.predict([chr(0x4E00 + 7 * k) * 30 for k in range(90)], letters)[0] == names
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "ab"), (None, "c"), (None, "c"), (2, "ab"), (2, "other")]
+    for counters in (1, 1000):
+        found = exact_copies.exact_copies(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                                          "doc_id", "text", counters).collect()
+        assert len(found) == len(rows)
+        assert sorted((str(row.doc_id), row.size, row.group_size) for row in found if row.kept) == [
+            ("1", 3, 4), ("2", 5, 1), ("None", 1, 2)]
+
+
+def test_quality_without_labels_of_both_kinds(spark, docs, no_docs):
+    def scores(labels, table=docs):
+        labels = spark.createDataFrame(labels, "doc_id bigint, good int")
+        model = quality.fit_quality_model(table, labels, "doc_id", "text", "good")
+        return {round(row.score, 6) for row in docs.select(quality.quality_column(spark, model, F.col("text")).alias("score"))
+                .collect()}
+
+    assert scores([]) == scores([(1, None), (None, 1)]) == scores([(1, 0), (2, 1)], no_docs) == {0.5}
+    assert scores([(1, 1), (3, 1)]) == {0.999}
+    assert scores([(1, 0), (3, 0)]) == {0.001}
+
+
+def test_every_language_is_learned(spark):
+    """Also rare ones among many, and from letters far into a text."""
+    rng = random.Random(6)
+    rows = []
+    for k in range(230):
+        parts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(25)]
+        for n in range(4 if k else 40):
+            words = " ".join("".join(rng.choices(parts, k=2)) for _ in range(60))
+            rows.append((" " * 5000 * (n == 0) + words, f"l{k}"))
+    table = spark.createDataFrame(rows, "text string, lang string")
+    model = language.fit_language_model(table, "text", "lang")
+    assert len(model.languages) == 230
+    found = table.select("lang", language.language_column(spark, model, F.col("text")).alias("found")).collect()
+    assert sum(row.lang == row.found.lang_pred for row in found) > 0.99 * len(found)
+
+
 def test_toxicity_and_quality_models_on_held_out_labels(spark, docs):
     rng = random.Random(8)
     rows = []
