@@ -7,7 +7,7 @@ folder before the next begins, so a lost executor costs no earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import byte_pairs, exact_copies, language, mixing, simhash
@@ -32,14 +32,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group with the same text, also where rows share an id or have none.
 
-    Rows are told apart by id and text, so another text under the id of a copy stays.
+    Rows are told apart by text, length and id, so another text under the id of a copy stays.
     """
-    copies = exact_copies.exact_copies(docs, "doc_id", "text").where(~F.col("kept")) \
-        .select(F.concat_ws("/", "text_sha256", "doc_id").alias("key"))
+    def key(digest: Column, length: Column) -> Column:
+        return F.concat_ws("/", digest, length, "doc_id").alias("key")
+
+    size = F.coalesce(F.length("text"), F.lit(0))
+    kept = exact_copies.exact_copies(docs, "doc_id", "text").where("kept") \
+        .select(key(F.col("text_sha256"), F.col("size")))
     # One key for both steps, so that whole texts are shuffled once.
-    rows = docs.select(F.struct("*").alias("row"), F.concat_ws(
-        "/", exact_copies.text_digest(F.col("text")), "doc_id").alias("key"))
-    return rows.join(copies, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), key(exact_copies.text_digest(F.col("text")), size))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -67,11 +70,10 @@ def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """
     vocabulary = byte_pairs.load_vocabulary(vocabulary_path())
     encoded = docs.select("doc_id", "source", "lang", "text",
-                          byte_pairs.encode_column(spark, vocabulary, F.col("text")).alias("token_ids"))
-    decoded = byte_pairs.decode_column(spark, vocabulary, F.col("token_ids"))
-    return encoded.select("doc_id", "source", "lang", "token_ids",
-                          (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-                          (decoded == F.coalesce("text", F.lit("")).cast("binary")).alias("restored"))
+                          byte_pairs.encode_column(spark, vocabulary, F.col("text")).alias("found"))
+    return encoded.select("doc_id", "source", "lang", F.col("found.ids").alias("token_ids"),
+                          (F.length("found.ids") / 4).cast("bigint").alias("n_tokens"),
+                          (F.col("found.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("restored"))
 
 
 STAGES = [
