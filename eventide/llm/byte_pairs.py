@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -23,11 +24,11 @@ from eventide.llm.texts import per_text
 # letters, numbers, other symbols (each with one leading space), white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Encoded words a task remembers before it starts afresh; bounds its memory.
+# Encoded words a task remembers; beyond, those not used for longest go.
 REMEMBERED_WORDS = 200_000
 
 # Words of whole texts that are split before one replay.
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 200_000
 
 
 def load_vocabulary(path: str) -> list[bytes]:
@@ -126,6 +127,7 @@ class Encoder:
         self.replay = replay
         self.words = regex.compile(split).findall
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null and empty give none."""
@@ -142,11 +144,16 @@ class Encoder:
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Packed ids of these words at least, encoding those not yet known in one replay."""
-        known = self.known
-        if new := list(words.difference(known)):
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(words)
+        if len(self.known) > REMEMBERED_WORDS // 2:
+            self.known, self.before = {}, self.known
+        known, before = self.known, self.before
+        new = []
+        for word in words.difference(known):
+            if word in before:
+                known[word] = before[word]
+            else:
+                new.append(word)
+        if new:
             ids, counts = self.replay.encode([word.encode() for word in new])
             packed, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
             known.update(zip(new, map(packed.__getitem__, map(slice, [0, *ends], ends))))
@@ -159,10 +166,10 @@ def decode(tokens: list[bytes], ids: bytes | None) -> bytes:
 
 
 def encode_column(spark: SparkSession, vocabulary: list[bytes], text: Column) -> Column:
-    """Struct ``(ids, decoded)`` of whole texts; null counts as empty.
+    """Struct ``(ids, decoded_sha256)`` of whole texts; null counts as empty.
 
-    ``ids`` are packed as little-endian unsigned 32-bit integers, and ``decoded`` holds the bytes that
-    they decode to.  Both come from one Python step, so that a task needs one worker.  The merge
+    ``ids`` are packed as little-endian unsigned 32-bit integers, and ``decoded_sha256`` is the digest, in
+    hex, of the bytes that they decode to.  Both come from one Python step, so that a task needs one worker.  The merge
     tables are built once and sent to the workers as arrays.
     """
     shared = spark.sparkContext.broadcast((MergeReplay(vocabulary), vocabulary))
@@ -173,10 +180,10 @@ def encode_column(spark: SparkSession, vocabulary: list[bytes], text: Column) ->
 
         def encode(texts):
             ids = encoder.encode(texts)
-            return {"ids": ids, "decoded": [decode(tokens, packed) for packed in ids]}
+            return {"ids": ids, "decoded_sha256": [sha256(decode(tokens, packed)).hexdigest() for packed in ids]}
         return encode
 
-    return per_text(spark, setup, "ids binary, decoded binary")(text)
+    return per_text(spark, setup, "ids binary, decoded_sha256 string")(text)
 
 
 def decode_column(spark: SparkSession, vocabulary: list[bytes], ids: Column) -> Column:

@@ -83,7 +83,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("doc_id", byte_pairs.encode_column(spark, vocabulary, F.col("text")).alias("found"))
     return encoded.select(
         "doc_id", (F.length("found.ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("found.ids", 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256"))
+        F.sha2("found.ids", 256).alias("ids_sha256"), "found.decoded_sha256")
 
 
 def vocabulary_path() -> str:

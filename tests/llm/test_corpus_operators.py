@@ -150,7 +150,8 @@ def test_byte_pairs_match_the_reference_encoder_and_decode_back(spark, docs, tex
     for row in found:
         text = texts[row.doc_id] or ""
         ids = [int.from_bytes(row.ids[i:i + 4], "little") for i in range(0, len(row.ids), 4)]
-        assert ids == reference.encode_ordinary(text) and bytes(row.decoded) == bytes(row.data) == text.encode()
+        assert ids == reference.encode_ordinary(text) and bytes(row.data) == text.encode()
+        assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
     rng = random.Random(3)
     mixed = ["".join(rng.choices("abehtn ris'\n1é-=", k=rng.randrange(200))) for _ in range(500)]
     for text, packed in zip(mixed, byte_pairs.Encoder(byte_pairs.MergeReplay(vocabulary)).encode(mixed)):
