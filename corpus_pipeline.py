@@ -73,7 +73,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
                           byte_pairs.encode_column(spark, vocabulary, F.col("text")).alias("found"))
     return encoded.select("doc_id", "source", "lang", F.col("found.ids").alias("token_ids"),
                           (F.length("found.ids") / 4).cast("bigint").alias("n_tokens"),
-                          (F.col("found.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("restored"))
+                          (F.col("found.decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)).alias("restored"))
 
 
 STAGES = [
