@@ -19,12 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import one_line
+from eventide.session import wide_partitions
 
 
 # ---------------------------------------------------------------------------
 # text files
 # ---------------------------------------------------------------------------
 
+# A text file being filled: its number, bytes and lines, and the file of each line so far.
+FILLED = "struct<file: int, bytes: int, lines: int, files: array<int>>"
+
 # Rows per output file when writing into partition folders.
 FOLDER_FILE_ROWS = 5_000_000
 
@@ -74,6 +78,45 @@ def files_with_counts(spark: SparkSession, path: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_records")))
 
 
+def rolled_files(lines: DataFrame, folder: list[str], max_bytes: int, max_lines: int,
+                 lines_per_part: int = 2000) -> DataFrame:
+    """``lines`` (folder columns and ``value``) with ``file``, so that no file exceeds either limit.
+
+    Lines are filled into a file until the next one would not fit; only a line that is longer than
+    ``max_bytes`` by itself exceeds it, alone in its file.  A folder of L lines and B bytes gets at most
+    ``1 + 2 L / max_lines + 2 B / max_bytes`` files.  A large folder is filled in parts of
+    about ``lines_per_part`` lines, on different tasks.
+    """
+    # Equal lines may recur without end, so parts are drawn by row, not by text.
+    numbered = lines.select("*", F.monotonically_increasing_id().alias("_row"))
+    totals = numbered.groupBy(*folder).agg(F.ceil(F.count("*") / lines_per_part).alias("_parts"))
+    parts = numbered.join(totals, folder).groupBy(*folder, F.pmod(F.xxhash64("_row"), F.col("_parts")).alias("_part")) \
+        .agg(F.sort_array(F.collect_list(F.struct("_row", "value"))).alias("_lines"))
+
+    def fill(state: Column, line: Column) -> Column:
+        size = F.octet_length(line["value"]) + 1
+        full = (state["lines"] >= max_lines) | (state["lines"] > 0) & (state["bytes"] + size > max_bytes)
+        file = F.when(full, state["file"] + 1).otherwise(state["file"])
+        return F.struct(file.alias("file"), F.when(full, 0).otherwise(state["bytes"]) + size,
+                        F.when(full, 0).otherwise(state["lines"]) + 1,
+                        F.concat(state["files"], F.array(file)).alias("files")).cast(FILLED)
+
+    empty = F.struct(F.lit(0), F.lit(0), F.lit(0), F.array().cast("array<int>")).cast(FILLED)
+    files = F.aggregate("_lines", empty, fill)["files"]
+    filled = parts.select(*folder, "_part", F.explode(F.arrays_zip(F.col("_lines.value").alias("value"),
+                                                                    files.alias("file"))).alias("_line"))
+    return filled.select(*folder, "_line.value", F.concat_ws("-", *folder, "_part", "_line.file").alias("file"))
+
+
+def write_rolled_text(lines: DataFrame, path: str, folder: list[str], max_bytes: int, max_lines: int) -> None:
+    """Write ``lines`` as text files below ``path``, in one folder per value of the folder columns.
+
+    Each file lies in a folder of its own, which carries its name, and is written by one task.
+    """
+    rolled = rolled_files(lines, folder, max_bytes, max_lines)
+    rolled.repartition(wide_partitions(lines.sparkSession), "file").write.mode("overwrite").partitionBy(*folder, "file").text(path)
+
+
 def decorate(body: Column, prefix: str = "START", suffix: str = "END", sep: str = "--") -> Column:
     """``prefix--body--suffix``."""
     return F.concat_ws(sep, F.lit(prefix), body, F.lit(suffix))

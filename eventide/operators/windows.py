@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import wide_partitions
+
 
 def _seconds(duration: str) -> int:
     n, unit = duration.split()
@@ -84,8 +86,7 @@ def process_groups(df: DataFrame, keys: list[str], order: list[str], fn, schema:
     """
     import pandas as pd
 
-    # Without a count Spark sizes the partitions from the data.
-    dealt = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    dealt = df.repartition(partitions or wide_partitions(df.sparkSession), *keys)
     ordered = dealt.sortWithinPartitions(*keys, *order)
 
     def run(batches):

@@ -89,10 +89,12 @@ def time_bucket_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_path_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bodies to one output per ``host`` header value; read them back."""
     out = run_folder(spark, "header_path_sink")
-    ev = events(spark, data_dir).select("body", routing.header("headers", "host").alias("host"))
-    sinks.write_text_lines(ev, out, F.col("body"), partition_by=["host"])
+    # Spark reads a folder without a name back as null, so each name starts with a mark.
+    folder = F.concat(F.lit("="), routing.header("headers", "host"))
+    sinks.write_text_lines(events(spark, data_dir).select("body", folder.alias("host")), out, F.col("body"),
+                           partition_by=["host"])
     return sinks.read_text_partitions(spark, out, ["host"]).select(
-        "host", F.col("value").alias("body"))
+        F.substring("host", 2, 1 << 30).alias("host"), F.col("value").alias("body"))
 
 
 def rolling_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +104,21 @@ def rolling_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.files_with_counts(spark, out)
 
 
+# Folder levels of an archive by minute.
+MINUTE_LEVELS = {"year": "yyyy", "month": "MM", "day": "dd", "minute": "HHmm"}
+
+
+def size_rolled_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive bodies as text in a folder per minute, in files of at most 1,024 bytes and 10 lines."""
+    out = run_folder(spark, "size_rolled_archive")
+    lines = events(spark, data_dir).select(one_line(F.col("body")).alias("value"),
+                                           *time_buckets("received_at", 60, MINUTE_LEVELS))
+    sinks.write_rolled_text(lines, out, list(MINUTE_LEVELS), max_bytes=1024, max_lines=10)
+    return sinks.read_text_partitions(spark, out, [*MINUTE_LEVELS, "file"]).select(
+        F.concat(F.concat_ws("/", "year", "month", "day"), F.lit("/"), "minute").alias("folder"),
+        F.col("file").alias("file_name"), F.col("value").alias("body"))
+
+
 def decorated_text_sink(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Stream events to text lines ``START--body--END`` through the exactly-once file sink.
 

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.tokenizers import letters_and_digits, register_tokenizer
 from eventide.functions.text import (code_points, is_blank, space_tokens, utf8_text,
                                      whitespace_tokens)
 from eventide.operators import windows
 from eventide.operators.ranking import rank_rows
 from eventide.operators.sinks import read_keyed, write_keyed_batch
+from eventide.operators.trending import sliding_top_k
 from eventide.session import run_folder
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.carried import run_keyed
@@ -130,3 +132,26 @@ def fan_in_union(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("socket").alias("origin"), F.col("arrived_at").alias("ts"),
         F.col("value").alias("body"))
     return agent.unionByName(socket)
+
+
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent words of the last hour, every ten seconds."""
+    words = lines(spark, data_dir, "arrived_at", "value") \
+        .select("arrived_at", F.explode(whitespace_tokens("value")).alias("word"))
+    top = sliding_top_k(words, "word", "arrived_at", k=10, window_seconds=3600, slide_seconds=10)
+    return top.select("window_end", "rank", F.col("item").alias("word"), "n")
+
+
+def line_search_index(spark: SparkSession, data_dir: str, tokenizer=letters_and_digits) -> DataFrame:
+    """Each term with the lines that hold it: how often, weighted by how few lines do.
+
+    ``tokenizer`` takes a text and returns its terms; SQL calls it by name.
+    """
+    register_tokenizer(spark, "line_terms", tokenizer)
+    return spark.sql("""
+        WITH postings AS (
+            SELECT term, seq, count(*) AS times
+            FROM (SELECT seq, explode(line_terms(value)) AS term FROM {lines}) GROUP BY term, seq
+        ), terms AS (SELECT term, count(*) AS holders FROM postings GROUP BY term)
+        SELECT term, seq, times, times * ln((SELECT count(*) FROM {lines}) / holders) AS weight
+        FROM postings JOIN terms USING (term)""", lines=lines(spark, data_dir, "value"))

@@ -37,6 +37,8 @@ JOBS = {
     "tumbling_early_fire": sensors.tumbling_early_fire,
     "interval_value_count": sensors.interval_value_count,
     "abnormal_readings_per_window": sensors.abnormal_readings_per_window,
+    "sensor_time_weighted_mean": sensors.sensor_time_weighted_mean,
+    "late_window_revisions": sensors.late_window_revisions,
     "nonempty_lines": lines.nonempty_lines,
     "word_count_sorted": lines.word_count_sorted,
     "interval_word_count": lines.interval_word_count,
@@ -46,6 +48,8 @@ JOBS = {
     "interval_line_self_join": lines.interval_line_self_join,
     "hash_upsert_distinct_lines": lines.hash_upsert_distinct_lines,
     "index_documents": lines.index_documents,
+    "trending_words": lines.trending_words,
+    "line_search_index": lines.line_search_index,
     "fan_in_union": lines.fan_in_union,
     "tag_by_content": events.tag_by_content,
     "route_by_type": events.route_by_type,
@@ -55,6 +59,7 @@ JOBS = {
     "time_bucket_sink": events.time_bucket_sink,
     "header_path_sink": events.header_path_sink,
     "rolling_file_sink": events.rolling_file_sink,
+    "size_rolled_archive": events.size_rolled_archive,
     "decorated_text_sink": events.decorated_text_sink,
     "events_to_catalog_table": events.events_to_catalog_table,
     "failover_delivery": events.failover_delivery,
@@ -66,6 +71,7 @@ JOBS = {
     "latest_label_asof": profiles.latest_label_asof,
     "window_join_profiles_updates": profiles.window_join_profiles_updates,
     "upsert_profiles_table": profiles.upsert_profiles_table,
+    "city_labels_live": profiles.city_labels_live,
     "consume_topics": topics.consume_topics,
     "topic_relay": topics.topic_relay,
     "stamp_values": topics.stamp_values,

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from eventide.functions.records import parse_measure
 from eventide.operators import ordered, windows
 from eventide.operators.aggregate import range_counts, range_label
+from eventide.operators.late import mark_late
+from eventide.operators.user_aggregate import TIME_WEIGHTED_MEAN, register_aggregate
 from eventide.session import run_folder, ship_package
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.carried import run_keyed
-from eventide.streaming.runner import dedupe_stream
+from eventide.streaming.runner import dedupe_stream, land_stream
 
 READING = ["seq", "event_ts", "arrived_at", "key", "value", "payload"]
 BEST = ["seq", "value", "payload"]
@@ -269,3 +271,40 @@ def sensor_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max(of_incident("value")).alias("highest"),
                  F.max(F.when(F.col("normal"), F.col("event_ts"))).alias("recovered_at"))
             .where(F.col("n") > 0).drop("n_before"))
+
+
+def sensor_time_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean reading per sensor, each reading weighted by how long it held until the next one.
+
+    The mean is an aggregate of our own, called by name; ten minutes of a sensor make one part.
+    """
+    register_aggregate(spark, "time_weighted_mean", TIME_WEIGHTED_MEAN)
+    readings = valid_measures(spark, data_dir, "key", "event_ts", "value")
+    return spark.sql("""
+        SELECT key, n, first_ts, last_ts, mean
+        FROM (SELECT key, count(*) AS n, min(event_ts) AS first_ts, max(event_ts) AS last_ts
+              FROM {readings} GROUP BY key)
+        JOIN (SELECT key, time_weighted_mean(part) AS mean
+              FROM (SELECT key, time_weighted_mean_part(unix_micros(event_ts), seq, value) AS part
+                    FROM {readings} GROUP BY key, unix_micros(event_ts) div 600000000)
+              GROUP BY key) USING (key)""", readings=readings)
+
+
+def late_window_revisions(spark: SparkSession, data_dir: str, state: str | None = None,
+                          window_seconds: int = 3, delay_seconds: int = 10) -> DataFrame:
+    """The windows that got readings after they closed: how many, and the maximum before and after.
+
+    A window closes when a reading arrives that is ``delay_seconds`` past its end.  That depends on the order
+    of arrival alone, not on how the stream comes in batches.  A later call with the same
+    ``state`` folder takes in what landed since.
+    """
+    folder = state or run_folder(spark, "late_window_revisions")
+    typed = typed_measures(stream_table(spark, data_dir, "measure_lines")).where("valid") \
+        .select("seq", "event_ts", "arrived_at", "key", "value")
+    start = F.timestamp_seconds(F.floor(F.unix_micros("event_ts") / (window_seconds * 1_000_000)) * window_seconds)
+    readings = land_stream(typed, folder).distinct().withColumn("window_start", start)
+    closing = F.col("window_start") + F.make_dt_interval(secs=F.lit(window_seconds + delay_seconds))
+    marked = mark_late(readings, "arrived_at", "seq", "event_ts", closing)
+    return marked.groupBy("key", "window_start").agg(
+        F.count_if("late").alias("late"), F.max(F.when(~F.col("late"), F.col("value"))).alias("reported_max"),
+        F.max("value").alias("final_max")).where("late > 0")

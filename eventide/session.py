@@ -82,6 +82,16 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def wide_partitions(spark: SparkSession) -> int:
+    """Partitions for work that costs far more than its rows weigh, such as Python calls or many small files.
+
+    Adaptive execution merges partitions by their bytes, which would leave such work to few tasks; a
+    fixed number is kept.  It is never below the number of task slots, and grows with
+    ``spark.sql.shuffle.partitions``, which is set for the size of the data.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 

@@ -39,3 +39,14 @@ def dedupe_stream(df: DataFrame, keys: list[str], event_time: str | None = None,
     if event_time and delay:
         return df.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(keys)
     return df.dropDuplicates(keys)
+
+
+def land_stream(stream: DataFrame, folder: str) -> DataFrame:
+    """Append all that has arrived to a table in ``folder``, each row once, and return the whole table.
+
+    What is computed from the table then depends on the rows alone, not on how
+    they came in batches.  A later call with the same folder adds what arrived since.
+    """
+    run_available(stream.writeStream.format("parquet").outputMode("append"), f"{folder}/_checkpoint",
+                  path=f"{folder}/rows")
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")

@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.functions.text import one_line
 from eventide.operators import sinks
+from eventide.plans import events
 from eventide.plans.events import time_buckets
 from eventide.session import run_folder
 from eventide.sources import tail
@@ -115,3 +117,40 @@ def test_time_buckets_with_two_levels_of_ten_seconds(spark):
     df = spark.sql("select timestamp'2024-03-04 05:06:17' as ts")
     row = df.select(*time_buckets("ts", 10, {"day": "yyyyMMdd", "time": "HHmmss"})).first()
     assert row.asDict() == {"day": "20240304", "time": "050610"}
+
+
+def test_size_rolled_files_keep_both_limits(spark, small_dir):
+    """Files by folder: bytes, lines and their number; every body is read back."""
+    found = [tuple(row) for row in events.size_rolled_archive(spark, small_dir).collect()]
+    bodies = events.events(spark, small_dir).select(one_line("body").alias("body"), "received_at").collect()
+    assert sorted((folder, body) for folder, _, body in found) == sorted(
+        (row.received_at.strftime("%Y/%m/%d/%H%M"), row.body) for row in bodies)
+    check_rolled(found)
+
+
+def check_rolled(rows, max_bytes=1024, max_lines=10):
+    files, folders = {}, {}
+    for folder, name, body in rows:
+        files.setdefault(name, []).append((folder, len(body.encode()) + 1))
+        folders.setdefault(folder, []).append((name, len(body.encode()) + 1))
+    for lines in files.values():
+        assert len({folder for folder, _ in lines}) == 1 and len(lines) <= max_lines
+        assert sum(size for _, size in lines) <= max_bytes or len(lines) == 1
+    for lines in folders.values():
+        assert len({name for name, _ in lines}) <= 1 + 2 * len(lines) / max_lines + 2 * sum(
+            size for _, size in lines) / max_bytes
+
+
+def test_a_large_folder_rolls_in_parts(spark):
+    lines = spark.range(3000).selectExpr("'f' AS folder", "repeat('é', int(id % 97 * (id % 7))) AS value")
+    rolled = sinks.rolled_files(lines, ["folder"], 1024, 10, lines_per_part=400)
+    check_rolled([(row.folder, row.file, row.value) for row in rolled.collect()])
+
+
+def test_host_folders_keep_empty_and_missing_hosts_apart(spark, tmp_path):
+    rows = [({"host": host} if host is not None else {"other": "x"}, b"body") for host in ("", None, "a/b=c", "=")]
+    spark.createDataFrame([("a", None, *row) for row in rows],
+                          "agent string, received_at timestamp, headers map<string,string>, body binary") \
+        .write.parquet(f"{tmp_path}/agent_events.parquet")
+    found = events.header_path_sink(spark, str(tmp_path)).collect()
+    assert {row.host for row in found} == {"", None, "a/b=c", "="}
