@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import heapq
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import regex
@@ -27,8 +26,8 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 # Encoded words a task remembers; beyond, those not used for longest go.
 REMEMBERED_WORDS = 200_000
 
-# Words of whole texts that are split before one replay.
-WORDS_AT_ONCE = 200_000
+# Positions whose pairs are looked up together at the start of a replay.
+POSITIONS_AT_ONCE = 300_000
 
 
 def load_vocabulary(path: str) -> list[bytes]:
@@ -49,6 +48,7 @@ class MergeReplay:
                         for i, token in enumerate(tokens) for cut in range(1, len(token))
                         if token[:cut] in ids and token[cut:] in ids)
         self.pairs, self.made = np.array(merges, np.int64).reshape(-1, 2).T.copy()
+        self.made = self.made.astype(np.int32)
         # Tokens that can form a token of lower rank with a neighbour.
         left, right = np.divmod(self.pairs, self.size)
         self.early = set(left[self.made < left].tolist()) | set(right[self.made < right].tolist())
@@ -91,7 +91,9 @@ class MergeReplay:
                     heapq.heappush(queue, rank)
                 index[rank].append(spots)
 
-        note(np.flatnonzero(inner).astype(np.int32))
+        first = np.flatnonzero(inner).astype(np.int32)
+        for start in range(0, len(first), POSITIONS_AT_ONCE):
+            note(first[start:start + POSITIONS_AT_ONCE])
         while queue:
             rank = heapq.heappop(queue)
             spots = np.unique(np.concatenate(index.pop(rank)))
@@ -131,16 +133,9 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null and empty give none."""
-        encoded = []
-        while texts:
-            split, count = [], 0
-            while len(split) < len(texts) and count < WORDS_AT_ONCE:
-                split.append(self.words(texts[len(split)] or ""))
-                count += len(split[-1])
-            known = self._learn(set(chain.from_iterable(split)))
-            encoded += [b"".join(map(known.__getitem__, words)) for words in split]
-            texts = texts[len(split):]
-        return encoded
+        # Splitting twice keeps only the distinct words of all texts at hand, for a single replay.
+        known = self._learn({word for text in texts for word in self.words(text or "")})
+        return [b"".join(map(known.__getitem__, self.words(text or ""))) for text in texts]
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Packed ids of these words at least, encoding those not yet known in one replay."""

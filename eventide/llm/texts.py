@@ -14,7 +14,7 @@ from eventide.session import run_folder, ship_package
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Texts handed to a Python worker at once; its memory grows with this.
-BATCH_BYTES = "4m"
+BATCH_BYTES = "6m"
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
