@@ -18,6 +18,9 @@ JOBS = {
     "category_purchase_funnel": shoppers.category_purchase_funnel,
     "daily_user_retention": shoppers.daily_user_retention,
     "user_activity_totals": shoppers.user_activity_totals,
+    "daily_area_report": shoppers.daily_area_report,
+    "search_keyword_conversion": shoppers.search_keyword_conversion,
+    "user_visits": shoppers.user_visits,
     "sensor_incidents": sensors.sensor_incidents,
     "host_traffic_by_hour": collectors.host_traffic_by_hour,
     "parse_measure_lines": sensors.parse_measure_lines,

@@ -103,6 +103,77 @@ def daily_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("cohort_day", "day_offset", "users", "cohort_size", (F.col("users") / F.col("cohort_size")).alias("share"))
 
 
+def daily_area_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors, clicks, orders and payments per day and area, with totals per day, per area and overall.
+
+    In a total, ``all_days`` or ``all_areas`` is true and the column summed over is null; an area
+    that is null otherwise is that of cities without one.  Lines are added up per user and city
+    first, so the totals count users from rows far fewer than the lines.
+    """
+    actions = valid_actions(read_table(spark, data_dir, "action_log"), [
+        "event_time", "user_id", "city_id", "click_category", "order_categories", "pay_categories"])
+    counts = ["clicks", "orders", "pays"]
+    per_city = actions.groupBy(F.to_date("event_time").alias("day"), "city_id", "user_id").agg(
+        *[F.count(c).alias(n) for c, n in zip(["click_category", "order_categories", "pay_categories"], counts)])
+    areas = read_table(spark, data_dir, "cities").groupBy("city_id").agg(F.min("area").alias("area"))
+    day, area, user = (F.col(c) for c in ("day", "area", "user_id"))
+    per_user = per_city.join(areas, "city_id", "left").groupingSets(
+        [[day, area, user], [day, user], [area, user], [user]], day, area, user).agg(
+            (F.grouping("day") == 1).alias("all_days"), (F.grouping("area") == 1).alias("all_areas"),
+            *[F.sum(n).alias(n) for n in counts])
+    return per_user.groupBy("day", "area", "all_days", "all_areas").agg(
+        F.count(F.lit(1)).alias("visitors"), *[F.sum(n).alias(n) for n in counts])
+
+
+def search_keyword_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search keyword, its searches and sessions, and the sessions that clicked, ordered or paid after it.
+
+    A step counts from the session's first search for the keyword on, so the session's last click,
+    order and payment settle it.
+    """
+    actions = valid_actions(read_table(spark, data_dir, "action_log"), [
+        "event_time", "session_id", "keyword", "click_category", "order_categories", "pay_categories"])
+    steps = {"clicked": "click_category", "ordered": "order_categories", "paid": "pay_categories"}
+    searched = actions.groupBy("session_id", "keyword").agg(
+        F.count(F.lit(1)).alias("searches"), F.min("event_time").alias("first_search"),
+        *[F.max(F.when(F.col(c).isNotNull(), F.col("event_time"))).alias(step) for step, c in steps.items()])
+    # One row for each keyword of a session, and one for its lines without a keyword.
+    session = Window.partitionBy("session_id")
+    reached = searched.select("keyword", "searches", *[
+        (F.max(step).over(session) >= F.col("first_search")).alias(step) for step in steps])
+    return reached.where(F.col("keyword").isNotNull()).groupBy("keyword").agg(
+        F.sum("searches").alias("searches"), F.count(F.lit(1)).alias("sessions"),
+        *[F.count_if(step).alias(step) for step in steps])
+
+
+def user_visits(spark: SparkSession, data_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Each user's visits, which end where the user pauses for more than ``pause_minutes``.
+
+    Lines less than a pause apart always share a visit, so the lines of one slot, a pause long,
+    are added up first.  Only the slots are put in order, and a user has no more of them than
+    the calendar, however many lines the user has.
+    """
+    pause = pause_minutes * 60_000_000
+    actions = valid_actions(read_table(spark, data_dir, "action_log"),
+                            ["event_time", "user_id", "page_id", "pay_categories"]).where("user_id is not null")
+    slot = F.floor(F.unix_micros("event_time") / F.lit(pause)).alias("slot")
+    pages = actions.groupBy("user_id", slot, "page_id").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"),
+        F.count(F.lit(1)).alias("actions"), F.max(F.col("pay_categories").isNotNull()).alias("paid"))
+    slots = pages.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    rested = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) > pause
+    starts = (slots.withColumn("opens", F.when(F.coalesce(rested, F.lit(True)), F.col("first")))
+              .select("user_id", "slot", F.last("opens", ignorenulls=True).over(in_order).alias("visit_start")))
+    visit = ["user_id", "visit_start"]
+    return (pages.join(starts, ["user_id", "slot"]).groupBy(*visit, "page_id")
+            .agg(F.max("last").alias("last"), F.sum("actions").alias("actions"), F.max("paid").alias("paid"))
+            .groupBy(*visit)
+            .agg(F.max("last").alias("visit_end"), F.sum("actions").alias("actions"),
+                 F.count(F.lit(1)).alias("pages"), F.max("paid").alias("paid"))
+            .select(*visit, "visit_end", "actions", "pages", "paid"))
+
+
 def activity_totals(lines: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
     """Running totals per user over a stream of landed action lines, each line once."""
     valid = parse_action_line(lines).where("valid").select(
