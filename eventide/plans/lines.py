@@ -13,13 +13,14 @@ from eventide.functions.tokenizers import letters_and_digits, register_tokenizer
 from eventide.functions.text import (code_points, is_blank, space_tokens, utf8_text,
                                      whitespace_tokens)
 from eventide.operators import windows
+from eventide.operators.delivery import FolderStore, deliver
 from eventide.operators.ranking import rank_rows
 from eventide.operators.sinks import read_keyed, write_keyed_batch
 from eventide.operators.trending import sliding_top_k
 from eventide.session import run_folder
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.carried import run_keyed
-from eventide.streaming.runner import dedupe_stream
+from eventide.streaming.runner import dedupe_stream, run_available
 
 HOT_SOURCE = "edge-hot.collect.example"
 
@@ -112,6 +113,23 @@ def hash_upsert_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_keyed(spark, store, ["field"], []).select("field", "value")
 
 
+def line_delivery(spark: SparkSession, data_dir: str, state: str | None = None,
+                  dedupe_delay: str | None = None) -> DataFrame:
+    """Hand each received line once to an external store, every micro-batch as one transaction; read it back.
+
+    A later call with the same ``state`` folder delivers what came since.  With ``dedupe_delay`` a
+    line's ``seq`` is remembered that long after its arrival, else for good.
+    """
+    out = state or run_folder(spark, "line_delivery")
+    stream = dedupe_stream(stream_table(spark, data_dir, "line_stream"), ["seq"], "arrived_at", dedupe_delay)
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        deliver(batch.select("seq", "value"), FolderStore(f"{out}/store"), f"batch={batch_id}")
+
+    run_available(stream.writeStream.foreachBatch(send), f"{out}/_checkpoint")
+    return spark.read.schema("seq bigint, value string").parquet(f"{out}/store").select("seq", "value")
+
+
 def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index each non-empty line with id ``line---line`` and a constant body; read the index back."""
     index = run_folder(spark, "line_index")

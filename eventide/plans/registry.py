@@ -50,6 +50,7 @@ JOBS = {
     "sliding_line_count": lines.sliding_line_count,
     "interval_line_self_join": lines.interval_line_self_join,
     "hash_upsert_distinct_lines": lines.hash_upsert_distinct_lines,
+    "line_delivery": lines.line_delivery,
     "index_documents": lines.index_documents,
     "trending_words": lines.trending_words,
     "line_search_index": lines.line_search_index,
