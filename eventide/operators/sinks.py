@@ -32,6 +32,11 @@ FILLED = "struct<file: int, bytes: int, lines: int, files: array<int>>"
 # Rows per output file when writing into partition folders.
 FOLDER_FILE_ROWS = 5_000_000
 
+# Settings for writing very many small files.  On a mounted or local disk, Hadoop adds a checksum file to each
+# file and starts a process for every permission it sets, which takes far longer than writing a few lines; this
+# leaves the checksum files out.  Paths in other stores are written as always.
+SMALL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def write_text_lines(df: DataFrame, path: str, line: Column, partition_by: list[str] | None = None,
                      max_records_per_file: int | None = None, mode: str = "overwrite") -> None:
@@ -80,7 +85,7 @@ def files_with_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def rolled_files(lines: DataFrame, folder: list[str], max_bytes: int, max_lines: int,
                  lines_per_part: int = 2000) -> DataFrame:
-    """``lines`` (folder columns and ``value``) with ``file``, so that no file exceeds either limit.
+    """``lines`` (folder columns and ``value``) with ``part`` and ``file``, so that no file exceeds either limit.
 
     Lines are filled into a file until the next one would not fit; only a line that is longer than
     ``max_bytes`` by itself exceeds it, alone in its file.  A folder of L lines and B bytes gets at most
@@ -90,7 +95,8 @@ def rolled_files(lines: DataFrame, folder: list[str], max_bytes: int, max_lines:
     # Equal lines may recur without end, so parts are drawn by row, not by text.
     numbered = lines.select("*", F.monotonically_increasing_id().alias("_row"))
     totals = numbered.groupBy(*folder).agg(F.ceil(F.count("*") / lines_per_part).alias("_parts"))
-    parts = numbered.join(totals, folder).groupBy(*folder, F.pmod(F.xxhash64("_row"), F.col("_parts")).alias("_part")) \
+    drawn = numbered.join(totals, folder).withColumn("_part", F.pmod(F.xxhash64("_row"), F.col("_parts")))
+    parts = drawn.repartition(wide_partitions(lines.sparkSession), *folder, "_part").groupBy(*folder, "_part") \
         .agg(F.sort_array(F.collect_list(F.struct("_row", "value"))).alias("_lines"))
 
     def fill(state: Column, line: Column) -> Column:
@@ -105,16 +111,27 @@ def rolled_files(lines: DataFrame, folder: list[str], max_bytes: int, max_lines:
     files = F.aggregate("_lines", empty, fill)["files"]
     filled = parts.select(*folder, "_part", F.explode(F.arrays_zip(F.col("_lines.value").alias("value"),
                                                                     files.alias("file"))).alias("_line"))
-    return filled.select(*folder, "_line.value", F.concat_ws("-", *folder, "_part", "_line.file").alias("file"))
+    return filled.select(*folder, "_line.value", F.col("_part").alias("part"),
+                         F.concat_ws("-", *folder, "_part", "_line.file").alias("file"))
 
 
 def write_rolled_text(lines: DataFrame, path: str, folder: list[str], max_bytes: int, max_lines: int) -> None:
     """Write ``lines`` as text files below ``path``, in one folder per value of the folder columns.
 
-    Each file lies in a folder of its own, which carries its name, and is written by one task.
+    The lines of a file are joined to one text, and each text gets a file of its own.  A part of a folder
+    (see :func:`rolled_files`) is written by one task to a folder ``part=<number>``, which the commit moves as a whole.
     """
     rolled = rolled_files(lines, folder, max_bytes, max_lines)
-    rolled.repartition(wide_partitions(lines.sparkSession), "file").write.mode("overwrite").partitionBy(*folder, "file").text(path)
+    texts = rolled.groupBy(*folder, "part", "file").agg(
+        F.array_join(F.collect_list(F.coalesce("value", F.lit(""))), "\n").alias("value"))
+    texts.drop("file").write.mode("overwrite").options(**SMALL_FILES).option("maxRecordsPerFile", "1") \
+        .partitionBy(*folder, "part").text(path)
+
+
+def read_rolled_text(spark: SparkSession, path: str, folder: list[str]) -> DataFrame:
+    """The lines that :func:`write_rolled_text` wrote: folder columns, ``file`` (its path below ``path``) and ``value``."""
+    lines = read_text_partitions(spark, path, [*folder, "part"])
+    return lines.select(*folder, F.concat_ws("/", *folder, "part", "_metadata.file_name").alias("file"), "value")
 
 
 def decorate(body: Column, prefix: str = "START", suffix: str = "END", sep: str = "--") -> Column:

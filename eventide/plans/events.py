@@ -114,7 +114,7 @@ def size_rolled_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = events(spark, data_dir).select(one_line(F.col("body")).alias("value"),
                                            *time_buckets("received_at", 60, MINUTE_LEVELS))
     sinks.write_rolled_text(lines, out, list(MINUTE_LEVELS), max_bytes=1024, max_lines=10)
-    return sinks.read_text_partitions(spark, out, [*MINUTE_LEVELS, "file"]).select(
+    return sinks.read_rolled_text(spark, out, list(MINUTE_LEVELS)).select(
         F.concat(F.concat_ws("/", "year", "month", "day"), F.lit("/"), "minute").alias("folder"),
         F.col("file").alias("file_name"), F.col("value").alias("body"))
 

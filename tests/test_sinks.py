@@ -141,6 +141,19 @@ def check_rolled(rows, max_bytes=1024, max_lines=10):
             size for _, size in lines) / max_bytes
 
 
+def test_small_files_lie_in_few_folders(spark, tmp_path):
+    """The commit moves whole folders, so their number must not grow with that of the files."""
+    lines = spark.range(4000).selectExpr("'f' AS folder", "if(id % 9 = 0, '', repeat('é', int(id % 97))) AS value")
+    sinks.write_rolled_text(lines, f"{tmp_path}/rolled", ["folder"], 1024, 10)
+    read = sinks.read_rolled_text(spark, f"{tmp_path}/rolled", ["folder"]).collect()
+    check_rolled([(row.folder, row.file, row.value) for row in read])
+    assert sorted(row.value for row in read) == sorted(row.value for row in lines.collect())
+    assert all((tmp_path / "rolled" / row.file.replace("f/", "folder=f/part=", 1)).is_file() for row in read)
+    for kind in ("rolled",):
+        files = [path for path in (tmp_path / kind).rglob("part-*")]
+        assert len(files) >= 400 and len({path.parent for path in files}) <= 8
+
+
 def test_a_large_folder_rolls_in_parts(spark):
     lines = spark.range(3000).selectExpr("'f' AS folder", "repeat('é', int(id % 97 * (id % 7))) AS value")
     rolled = sinks.rolled_files(lines, ["folder"], 1024, 10, lines_per_part=400)
