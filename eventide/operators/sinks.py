@@ -52,10 +52,12 @@ def write_text_lines(df: DataFrame, path: str, line: Column, partition_by: list[
     With ``max_records_per_file`` alone each task starts a new file after
     that many lines; when the input has fewer partitions than the cluster has
     task slots, rows are spread first so that many small files are written in
-    parallel rather than by one task.
+    parallel rather than by one task.  Each task fills a folder of its own below
+    ``path``, named ``part=<number>``, so that the commit moves a few folders
+    rather than every file.
     """
     cols = [one_line(line).alias("value")] + [F.col(c) for c in (partition_by or [])]
-    out = df.select(*cols)
+    out, small_files = df.select(*cols), {}
     if partition_by:
         out = out.hint("rebalance", *partition_by)
         max_records_per_file = max_records_per_file or FOLDER_FILE_ROWS
@@ -63,7 +65,9 @@ def write_text_lines(df: DataFrame, path: str, line: Column, partition_by: list[
         slots = df.sparkSession.sparkContext.defaultParallelism
         if out.rdd.getNumPartitions() < slots:
             out = out.repartition(slots)
-    writer = out.write.mode(mode)
+        out, partition_by = out.withColumn("part", F.spark_partition_id()), ["part"]
+        small_files = SMALL_FILES
+    writer = out.write.mode(mode).options(**small_files)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     if partition_by:

@@ -149,7 +149,11 @@ def test_small_files_lie_in_few_folders(spark, tmp_path):
     check_rolled([(row.folder, row.file, row.value) for row in read])
     assert sorted(row.value for row in read) == sorted(row.value for row in lines.collect())
     assert all((tmp_path / "rolled" / row.file.replace("f/", "folder=f/part=", 1)).is_file() for row in read)
-    for kind in ("rolled",):
+
+    sinks.write_text_lines(lines, f"{tmp_path}/counted", F.col("value"), max_records_per_file=10)
+    counts = [row.n_records for row in sinks.files_with_counts(spark, f"{tmp_path}/counted").collect()]
+    assert sum(counts) == 4000 and max(counts) == 10
+    for kind in ("rolled", "counted"):
         files = [path for path in (tmp_path / kind).rglob("part-*")]
         assert len(files) >= 400 and len({path.parent for path in files}) <= 8
 
