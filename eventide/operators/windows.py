@@ -76,7 +76,9 @@ def window_agg(df: DataFrame, keys: list[str], ts: str, size: str, *aggs: Column
 
 def process_groups(df: DataFrame, keys: list[str], order: list[str], fn, schema: str,
                    partitions: int | None = None) -> DataFrame:
-    """Call ``fn`` (pandas in, pandas out) once per group of rows equal in ``keys``.
+    """Call ``fn`` once per group of rows equal in ``keys``, with the group as a pandas frame.
+
+    ``fn`` returns a frame, or a dict for a single row, which costs far less to make.
 
     Rows are hash-partitioned by ``keys`` and sorted within partitions, then
     streamed through ``mapInPandas``: each Arrow batch is cut at key changes,
@@ -86,9 +88,19 @@ def process_groups(df: DataFrame, keys: list[str], order: list[str], fn, schema:
     """
     import pandas as pd
 
+    def joined(outputs: list) -> pd.DataFrame:
+        if all(isinstance(out, dict) for out in outputs):
+            return pd.DataFrame({name: [out[name] for out in outputs] for name in outputs[0]})
+        return pd.concat([pd.DataFrame([out]) if isinstance(out, dict) else out for out in outputs], ignore_index=True)
+
     dealt = df.repartition(partitions or wide_partitions(df.sparkSession), *keys)
     ordered = dealt.sortWithinPartitions(*keys, *order)
 
+    def group(batch: pd.DataFrame, start: int, end: int) -> pd.DataFrame:
+        rows = batch.iloc[start:end]
+        rows.index = pd.RangeIndex(end - start)
+        return rows
+
     def run(batches):
         pending = None
         for batch in batches:
@@ -104,11 +116,11 @@ def process_groups(df: DataFrame, keys: list[str], order: list[str], fn, schema:
             starts = changed.nonzero()[0].tolist()
             pending = batch.iloc[starts[-1]:]
             bounds = starts + [starts[-1]]
-            outputs = [fn(batch.iloc[a:b].reset_index(drop=True)) for a, b in zip(bounds, bounds[1:]) if b > a]
+            outputs = [fn(group(batch, a, b)) for a, b in zip(bounds, bounds[1:]) if b > a]
             if outputs:
                 # One Arrow batch per input batch, not one per group.
-                yield pd.concat(outputs, ignore_index=True)
+                yield joined(outputs)
         if pending is not None and not pending.empty:
-            yield fn(pending.reset_index(drop=True))
+            yield joined([fn(pending.reset_index(drop=True))])
 
     return ordered.mapInPandas(run, schema)

@@ -185,20 +185,22 @@ def tumbling_agg_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("key", "window_start", "window_end", "n", "total")
 
 
-def window_summary(rows: pd.DataFrame) -> pd.DataFrame:
+def window_summary(rows: pd.DataFrame) -> dict:
     """Default per-window function: count, extremes and median of one window's readings
     (rows arrive in ``seq`` order)."""
-    return pd.DataFrame({
-        "key": [rows["key"].iloc[0]],
-        "window_start": [rows["window_start"].iloc[0]],
-        "window_end": [rows["window_end"].iloc[0]],
-        "n": [len(rows)],
-        "min_value": [int(rows["value"].min())],
-        "max_value": [int(rows["value"].max())],
-        "median_value": [float(rows["value"].median())],
-        "first_seq": [int(rows["seq"].iloc[0])],
-        "last_seq": [int(rows["seq"].iloc[-1])],
-    })
+    values, seqs = sorted(rows["value"].tolist()), rows["seq"]
+    middle = values[(len(values) - 1) // 2], values[len(values) // 2]
+    return {
+        "key": rows["key"].iat[0],
+        "window_start": rows["window_start"].iat[0],
+        "window_end": rows["window_end"].iat[0],
+        "n": len(values),
+        "min_value": values[0],
+        "max_value": values[-1],
+        "median_value": (float(middle[0]) + float(middle[1])) / 2,
+        "first_seq": seqs.iat[0],
+        "last_seq": seqs.iat[-1],
+    }
 
 
 WINDOW_SUMMARY_SCHEMA = ("key string, window_start timestamp, window_end timestamp, n bigint, "
@@ -208,7 +210,7 @@ WINDOW_SUMMARY_SCHEMA = ("key string, window_start timestamp, window_end timesta
 
 def tumbling_process(spark: SparkSession, data_dir: str, fn=window_summary,
                      schema: str = WINDOW_SUMMARY_SCHEMA) -> DataFrame:
-    """Hand all readings of each sensor's 3 s window to ``fn`` (pandas in, pandas out).
+    """Hand all readings of each sensor's 3 s window to ``fn`` (see :func:`windows.process_groups`).
 
     A window bounds the rows one call sees; the default function returns
     holistic statistics (such as the median) that need every row.

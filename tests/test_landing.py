@@ -134,6 +134,19 @@ def test_null_keys_form_one_group(spark):
     assert {(r.key, r.seq) for r in sizes} == {(None, 3), ("a", 1)} and len(sizes) == 2
 
 
+def test_group_functions_return_rows_or_frames(spark):
+    """One row as a dict, any number as a frame, also mixed."""
+    rows = spark.range(30).selectExpr("id % 3 AS key", "id AS seq")
+
+    def first(group):
+        row = {"key": group["key"].iat[0], "seq": group["seq"].iat[0]}
+        return row if row["key"] < kinds else group.head(2)
+
+    for kinds, want in ((3, [0, 1, 2]), (1, [0, 1, 2, 4, 5])):
+        found = windows.process_groups(rows, ["key"], ["seq"], first, "key bigint, seq bigint").collect()
+        assert sorted(row.seq for row in found) == want
+
+
 def test_missing_shared_folder_is_a_clear_error():
     class Session:
         conf = {}
