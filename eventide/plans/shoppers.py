@@ -13,7 +13,7 @@ from eventide.operators.ranking import top_k_per_group
 from eventide.operators.sinks import read_keyed
 from eventide.plans.actions import valid_actions
 from eventide.plans.streams import keyed_store_writer
-from eventide.session import run_folder
+from eventide.session import run_folder, wide_partitions
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.runner import dedupe_stream, run_available
 
@@ -46,13 +46,16 @@ def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
     named = F.concat(F.array("click_product"), F.coalesce("order_products", none), F.coalesce("pay_products", none))
     baskets = (actions.select("session_id", F.explode(named).alias("product"))
                .where(F.col("product").isNotNull()).distinct())
+    # A session's pairs weigh far more than its rows, by which Spark would merge partitions.
+    baskets = baskets.repartition(wide_partitions(spark), "session_id")
     others = baskets.select("session_id", F.col("product").alias("related"))
     pairs = (baskets.join(others, "session_id").where(F.col("product") < F.col("related"))
              .groupBy("product", "related").agg(F.count(F.lit(1)).alias("sessions")))
     both_ways = pairs.select("sessions", F.inline(F.array(
         F.struct(F.col("product").alias("product"), F.col("related").alias("related")),
         F.struct(F.col("related").alias("product"), F.col("product").alias("related")))))
-    return top_k_per_group(both_ways, ["product"], [F.desc("sessions"), F.asc("related")], 10, "related") \
+    dealt = both_ways.repartition(wide_partitions(spark), "product")
+    return top_k_per_group(dealt, ["product"], [F.desc("sessions"), F.asc("related")], 10, "related") \
         .select("product", "rank", "related", "sessions")
 
 

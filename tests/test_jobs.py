@@ -2,7 +2,7 @@
 
 from pyspark.sql import Observation
 
-from eventide.plans import sensors
+from eventide.plans import sensors, shoppers
 
 
 def test_range_classify_counters_come_from_the_same_pass(spark, small_dir):
@@ -28,3 +28,8 @@ def test_tumbling_process_default_function_matches_builtins(spark, small_dir):
                                    F.max("value").alias("hi"), F.median("value").alias("med"),
                                    F.min("seq").alias("fs"), F.max("seq").alias("ls")).collect()}
     assert got == want
+
+
+def test_related_products_use_every_task_slot(spark, small_dir):
+    """Small inputs make many pairs, so the work is not merged into few tasks."""
+    assert shoppers.related_products(spark, small_dir).rdd.getNumPartitions() >= 4
