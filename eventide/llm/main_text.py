@@ -1,9 +1,10 @@
 """The main text of web pages.
 
 Markup tells much: an article element holds the main text, while menus, adverts and comments
-stand in elements that say so.  Where a page does not mark its article, the page nearest by URL
-on the same host shows what is template: the text lines of both are aligned by their longest common
-subsequence, and shared lines go.
+stand in elements that say so.  The page nearest by URL on the same host shows what else is
+template: the text lines of both are aligned by their longest common subsequence, and shared lines
+go.  Articles also quote and repeat each other, so a line of a marked article goes only where most
+pages of the host share it in this way.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ LAYOUT = frozenset("has hide no not with without".split())
 # Rows of an alignment table that are held at once.
 ROWS_KEPT = 1000
 
+# Pages that must share a line of their marked articles before it can count as template.
+FEWEST_PAGES = 5
+
 # What a line stands in, from least to most likely to be the main text.
 SIDE, FORM, OPEN, MAIN, ARTICLE = range(5)
 
@@ -174,8 +178,6 @@ def template_lines(path: str, lines: list[int], neighbours: list[tuple[str, list
 
     A page that has all of its lines in common with that neighbour is a copy of it, which says nothing.
     """
-    if not neighbours:
-        return set()
     _, nearest = max(neighbours, key=lambda other: len(commonprefix([path, other[0]])))
     shared = common_lines(lines, nearest)
     return shared if len(shared) < len(lines) else set()
@@ -194,10 +196,10 @@ def extract_main_text(pages: DataFrame, page_id: str, url: str, html: str) -> Da
         "text string, marked boolean, lines array<bigint>, chosen array<int>")
     address = F.coalesce(F.col(url), F.lit(""))
     rows = store(pages.select(
-        F.col(page_id).alias("page_id"), F.col(url).alias("url"),
+        F.monotonically_increasing_id().alias("row"), F.col(page_id).alias("page_id"), F.col(url).alias("url"),
         F.lower(F.regexp_extract(address, r"^\w+://([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(address, r"^\w+://[^/?#]*([^?#]*?)/*(?:[?#]|$)", 1).alias("path"),
-        parsed(F.col(html)).alias("p")).select("page_id", "url", "host", "path", "p.*"), "page_lines")
+        parsed(F.col(html)).alias("p")).select("row", "page_id", "url", "host", "path", "p.*"), "page_lines")
 
     # Of pages with the same path, the lines of one stand for all.
     paths = rows.where("host != ''").groupBy("host", "path").agg(F.min("lines").alias("lines"))
@@ -206,21 +208,48 @@ def extract_main_text(pages: DataFrame, page_id: str, url: str, html: str) -> Da
                            F.struct("path", "lines").alias("page"))
     neighbours = places.select("host", "place", "path").join(around, ["host", "place"]) \
         .groupBy("host", "path").agg(F.sort_array(F.collect_list("page")).alias("neighbours"))  # two at most
-
-    unmarked = rows.where("not marked").join(neighbours, ["host", "path"], "left") \
-        .select("page_id", "url", "path", "text", "lines", "chosen", "neighbours")
-    cleaned = unmarked.mapInPandas(_without_template, unmarked.select("page_id", "url", "text").schema)
-    return rows.where("marked").select("page_id", "url", "text").unionByName(cleaned) \
+    aligned = rows.select("row", "host", "path", "marked", "lines", "chosen").join(neighbours, ["host", "path"])
+    shared = store(aligned.mapInPandas(
+        _shared_lines, "row bigint, host string, path string, marked boolean, at int, line bigint"), "shared_lines")
+
+    # A host has few such lines: no more than two pages of average length.
+    usual = shared.where("marked").groupBy("host", "line").agg(F.count_distinct("path").alias("n_sharing")) \
+        .where(F.col("n_sharing") >= FEWEST_PAGES) \
+        .join(places.groupBy("host").agg(F.count("*").alias("n_paths")), "host").where("2 * n_sharing > n_paths")
+    template = shared.where("not marked").unionByName(
+        shared.where("marked").join(usual.select("host", "line"), ["host", "line"], "left_semi"))
+    # Stored, so that Spark knows its size and moves no texts where few pages lose a line.
+    cuts = store(template.groupBy("row").agg(F.collect_list("at").alias("cuts")), "template_lines")
+
+    found = rows.select("row", "page_id", "url", "text").join(cuts, "row", "left")
+    cut = found.where("cuts is not null").select("page_id", "url", "text", "cuts")
+    cleaned = cut.mapInPandas(_without_template, cut.select("page_id", "url", "text").schema)
+    return found.where("cuts is null").select("page_id", "url", "text").unionByName(cleaned) \
         .select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def _shared_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each line of a page's text that its nearest neighbour has too, with its position in the text.
+
+    A marked article that has most of its lines in common with the neighbour's page is published
+    twice: none of its lines count.
+    """
+    for batch in batches:
+        found = []
+        for page in batch.itertuples():
+            lines = page.lines.tolist()
+            template = template_lines(page.path, lines, [(other["path"], list(other["lines"]))
+                                                         for other in page.neighbours])
+            shared = [(at, lines[line]) for at, line in enumerate(page.chosen) if line in template]
+            if not page.marked or 2 * len(shared) <= len(page.chosen):
+                found += [(page.row, page.host, page.path, page.marked, *line) for line in shared]
+        yield pd.DataFrame(found, columns=["row", "host", "path", "marked", "at", "line"])
+
+
 def _without_template(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The pages with only those lines of their text that their nearest neighbour does not have."""
+    """The pages without the lines of their text at the positions ``cuts``."""
     for batch in batches:
         texts = []
-        for page in batch.itertuples():
-            neighbours = [(other["path"], list(other["lines"])) for other in page.neighbours] \
-                if page.neighbours is not None else []
-            template = template_lines(page.path, list(page.lines), neighbours)
-            texts.append("\n".join(line for at, line in zip(page.chosen, page.text.split("\n")) if at not in template))
+        for text, cuts in zip(batch["text"], map(set, batch["cuts"])):
+            texts.append("\n".join(line for at, line in enumerate(text.split("\n")) if at not in cuts))
         yield batch[["page_id", "url"]].assign(text=texts)

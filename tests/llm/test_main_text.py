@@ -59,6 +59,20 @@ def test_unmarked_pages_lose_what_the_nearest_page_shares(extract):
                      *["Welcome to c\nCopied\nAll rights reserved"] * 2]
 
 
+def test_marked_articles_lose_what_most_pages_of_the_host_share(extract):
+    article = "<article><h1>Story {0}</h1><p>Follow us everywhere</p><p>Told {0}</p>{1}</article>".format
+    quote = "<p>A quoted line</p>"
+    told = [("https://d.example/%d" % i, article(i, quote if i < 3 else "")) for i in range(8)]
+    # Published on every page with small changes, so most of its lines recur.
+    again = [("https://e.example/%d" % i, f"<article><p>One</p><p>Two</p><p>Three</p><p>Edition {i}</p></article>")
+             for i in range(8)]
+    few = [("https://f.example/%d" % i, article(i, "")) for i in range(3)]
+    assert extract(told + again + few) == [
+        *[f"Story {i}\nTold {i}" + "\nA quoted line" * (i < 3) for i in range(8)],
+        *[f"One\nTwo\nThree\nEdition {i}" for i in range(8)],
+        *[f"Story {i}\nFollow us everywhere\nTold {i}" for i in range(3)]]
+
+
 def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert main_text.extract_main_text(none, "page_id", "url", "html").count() == 0
