@@ -24,7 +24,7 @@ from eventide.llm.texts import per_text
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Encoded words a task remembers; beyond, those not used for longest go.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 
 # Positions whose pairs are looked up together at the start of a replay.
 POSITIONS_AT_ONCE = 300_000

@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from eventide.llm import (byte_pairs, exact_copies, host_rules, language, mixing, quality, repeats,
                           simhash, token_counts, toxicity)
-from eventide.llm.texts import word_count
+from eventide.llm.texts import per_text, word_count
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 # The last columns carry names that the operators use for their own.
@@ -158,6 +158,16 @@ def test_byte_pairs_match_the_reference_encoder_and_decode_back(spark, docs, tex
         assert packed == b"".join(i.to_bytes(4, "little") for i in reference.encode_ordinary(text))
 
 
+def test_python_workers_get_few_texts_at_once(spark):
+    def setup():
+        return lambda texts: {"together": [sum(map(len, texts))] * len(texts)}
+
+    # Made-up texts of 10,000 characters, 8 MB in one task.
+    rows = spark.range(0, 800, 1, 1).select(F.repeat(F.lit("made up. "), 1111).alias("text"))
+    most = rows.select(per_text(spark, setup, "together bigint")(F.col("text"))["together"].alias("n")).agg(F.max("n"))
+    assert most.first()[0] < 3_300_000
+
+
 def test_token_trie_matches_word_by_word_programming(spark, docs, texts, vocabulary):
     scores = token_counts.unigram_scores(vocabulary)
     trie = token_counts.TokenTrie(scores)
